@@ -82,38 +82,89 @@ def nearest_centroid(df: DataFrame, model: SegmentationModel, keep: list[str]) -
         ],
     )
     best = F.least(*[F.col(f"_d{i}") for i in range(len(model.clusters))])
-    cluster = None
-    for i, cid in enumerate(model.clusters):
-        hit = F.col(f"_d{i}") == F.col("distance")
-        cluster = F.when(hit, F.lit(cid)) if cluster is None else cluster.when(hit, F.lit(cid))
+    cluster = _case(
+        [(F.col(f"_d{i}") == F.col("distance"), cid) for i, cid in enumerate(model.clusters)]
+    )
     with_best = dist.select(*keep, *_cols("_d", len(model.clusters)), best.alias("distance"))
     return with_best.select(*keep, cluster.alias("cluster"), "distance")
 
 
+def _case(branches: list[tuple[Column, object]]) -> Column:
+    """CASE over ``branches`` whose last value is the ELSE branch.
+
+    The result is never null.  That matters for the optimiser: a nullable key
+    used in a join or filter gets an inferred ``isnotnull`` predicate that is
+    pushed down through every projection, inlining the whole scoring
+    expression into one enormous filter.
+    """
+    *head, (_, last) = branches
+    expr = None
+    for cond, value in head:
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    return F.lit(last) if expr is None else expr.otherwise(F.lit(last))
+
+
 def persona_columns(cluster: Column, model: SegmentationModel) -> list[Column]:
     """persona_id, persona and marketing_action of a raw cluster id, from the model's map."""
-    pid = name = action = None
-    for cid, (persona_id, persona, marketing) in sorted(model.personas.items()):
-        hit = cluster == F.lit(cid)
-        pid = F.when(hit, F.lit(persona_id)) if pid is None else pid.when(hit, F.lit(persona_id))
-        name = F.when(hit, F.lit(persona)) if name is None else name.when(hit, F.lit(persona))
-        action = F.when(hit, F.lit(marketing)) if action is None else action.when(hit, F.lit(marketing))
-    return [pid.alias("persona_id"), name.alias("persona"), action.alias("marketing_action")]
+    items = sorted(model.personas.items())
+    return [
+        _case([(cluster == F.lit(c), v[0]) for c, v in items]).alias("persona_id"),
+        _case([(cluster == F.lit(c), v[1]) for c, v in items]).alias("persona"),
+        _case([(cluster == F.lit(c), v[2]) for c, v in items]).alias("marketing_action"),
+    ]
 
 
 def persona_names(persona_id: Column, model: SegmentationModel) -> tuple[Column, Column]:
     """Persona name and marketing action of a persona id."""
-    name = action = None
-    for _, (pid, persona, marketing) in sorted(model.personas.items()):
-        hit = persona_id == F.lit(pid)
-        name = F.when(hit, F.lit(persona)) if name is None else name.when(hit, F.lit(persona))
-        action = F.when(hit, F.lit(marketing)) if action is None else action.when(hit, F.lit(marketing))
+    items = sorted(model.personas.values())
+    name = _case([(persona_id == F.lit(pid), persona) for pid, persona, _ in items])
+    action = _case([(persona_id == F.lit(pid), marketing) for pid, _, marketing in items])
     return name, action
 
 
+def folded_centroids(model: SegmentationModel) -> tuple[list[list[float]], list[float]]:
+    """Centroids pulled back through the projection.
+
+    With loadings W (k x d), centred features z and centroid c,
+    |Wz - c|^2 = |Wz|^2 + |c|^2 - 2 (W^T c) . z, and |Wz|^2 is the same for
+    every centroid.  So the nearest centroid minimises |c|^2 - 2 v_c . z with
+    v_c = W^T c: one d-term dot product per centroid instead of a k x d
+    projection followed by k-term distances.
+    """
+    d = model.n_features
+    vectors, norms = [], []
+    for center in model.centroids:
+        vectors.append(
+            [sum(model.components[k][j] * center[k] for k in range(model.n_components)) for j in range(d)]
+        )
+        norms.append(sum(c * c for c in center))
+    return vectors, norms
+
+
+def nearest_cluster_fast(df: DataFrame, model: SegmentationModel, keep: list[str]) -> DataFrame:
+    """Nearest saved centroid by the folded form (no distance column)."""
+    s = standardized(df, model, keep)
+    vectors, norms = folded_centroids(model)
+    z = [F.col(f"_s{j}") - F.lit(model.centers[j]) for j in range(model.n_features)]
+    centred = s.select(*keep, *[zj.alias(f"_z{j}") for j, zj in enumerate(z)])
+    keyed = centred.select(
+        *keep,
+        *[
+            (F.lit(norms[i]) - F.lit(2.0) * _sum([F.col(f"_z{j}") * F.lit(v) for j, v in enumerate(vec)])).alias(
+                f"_e{i}"
+            )
+            for i, vec in enumerate(vectors)
+        ],
+    )
+    best = F.least(*[F.col(f"_e{i}") for i in range(len(model.clusters))])
+    with_best = keyed.select(*keep, *_cols("_e", len(model.clusters)), best.alias("_best"))
+    cluster = _case([(F.col(f"_e{i}") == F.col("_best"), cid) for i, cid in enumerate(model.clusters)])
+    return with_best.select(*keep, cluster.alias("cluster"))
+
+
 def score(df: DataFrame, model: SegmentationModel, keep: list[str]) -> DataFrame:
     """Cluster, persona id, persona and marketing action of every row."""
-    nearest = nearest_centroid(df, model, keep)
+    nearest = nearest_cluster_fast(df, model, keep)
     return nearest.select(*keep, "cluster", *persona_columns(F.col("cluster"), model))
 
 
