@@ -203,3 +203,33 @@ def marketing_audience_export(spark: SparkSession, data_dir: str, model_dir: str
     audience = scored_users(spark, data_dir, model).select("user_id", "persona_id", "persona", "marketing_action")
     written = write_table(audience, table_path(spark, data_dir, "marketing_audience"), partition_by=["persona_id"])
     return written.select("user_id", "persona_id", "persona", "marketing_action")
+
+
+PERSONA_ASSIGNMENT_STREAM_SQL = (
+    f"WITH {SCORED_CTES} SELECT user_id, cluster, persona_id, persona, marketing_action FROM scored"
+)
+
+PERSONA_ASSIGNMENTS_MERGE_SQL = f"""
+WITH {SCORED_CTES}
+SELECT user_id, persona_id, persona, (SELECT version FROM model_meta) AS model_version FROM scored
+"""
+
+
+def persona_assignments_merge(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                              table: str | None = None) -> DataFrame:
+    """Score the log and upsert each user's persona into the persistent assignment table.
+
+    Users scored in this run get their row inserted or replaced; users absent
+    from this log keep their stored rows.  Rerunning on the same inputs
+    writes rows equal to the stored ones.  Returns the rows this run writes.
+    """
+    from playseg.streaming.tables import UpsertTable
+
+    model = load_model(spark, model_dir_of(data_dir, model_dir))
+    rows = scored_users(spark, data_dir, model).select(
+        "user_id", "persona_id", "persona", F.lit(model.version).alias("model_version")
+    )
+    assignments = UpsertTable(spark, table or table_path(spark, data_dir, "persona_assignments"), ["user_id"])
+    batch = assignments.last_batch() + 1
+    assignments.write(rows, batch)
+    return spark.read.parquet(f"{assignments.path}/batch={batch:012d}")
