@@ -151,6 +151,8 @@ def persona_report(spark: SparkSession, data_dir: str, model_dir: str | None = N
     model is checked before the log is read; the log is scored once.
     """
     model, scored = _scored(spark, data_dir, model_dir, list(BASE_FEATURES))
+    # Score once: every part of the report reads the written scored-user table.
+    scored = write_table(scored, table_path(spark, data_dir, "persona_report_scored_users"))
     write_table(_top_titles(spark, data_dir, model, scored), table_path(spark, data_dir, "top_titles_per_persona"))
     sizes = reports.persona_sizes(scored)
     names = [f"median_{c}" for c in BASE_FEATURES]
