@@ -94,16 +94,6 @@ def yeo_johnson(x: Column, lam: float) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def yeo_johnson_dynamic(x: Column, lam: Column) -> Column:
-    """Yeo-Johnson transform with the exponent given as a column (used while fitting)."""
-    tiny = math.ulp(1.0)
-    pos = F.when(F.abs(lam) < tiny, F.log1p(x)).otherwise(F.expm1(lam * F.log1p(x)) / lam)
-    neg = F.when(F.abs(lam - 2.0) < tiny, -F.log1p(-x)).otherwise(
-        -F.expm1((F.lit(2.0) - lam) * F.log1p(-x)) / (F.lit(2.0) - lam)
-    )
-    return F.when(x >= 0, pos).otherwise(neg)
-
-
 def round_half_even(col: Column, digits: int) -> Column:
     """Report rounding: half to even, as the persona and franchise tables print."""
     return F.bround(col, digits)
