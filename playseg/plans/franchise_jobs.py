@@ -106,29 +106,36 @@ FROM t QUALIFY rank <= 10
 """
 
 
-def _inputs(spark, data_dir, model_dir, extra=None):
+def _inputs(spark, data_dir, model_dir, name, extra=None):
+    """Model, scored users and the typed log of one job.
+
+    The scored users are written once (a per-user table, far smaller than the
+    log) so the several passes of a report - exact medians, semi joins - read
+    them instead of re-running the feature aggregation and scoring.
+    """
     model, scored = _scored(spark, data_dir, model_dir, extra)
+    scored = write_table(scored, table_path(spark, data_dir, f"{name}_scored_users"))
     return model, scored, read_typed_log(spark, data_dir)
 
 
 def franchise_users(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                     pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Users with at least one franchise play row, with their persona."""
-    _, scored, log = _inputs(spark, data_dir, model_dir)
+    _, scored, log = _inputs(spark, data_dir, model_dir, "franchise_users")
     return fr.franchise_users(log, scored, pattern)
 
 
 def franchise_play_rows(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                         pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Franchise play rows with the player's persona, total hours and purchases."""
-    _, scored, log = _inputs(spark, data_dir, model_dir, ["total_play_hours", "games_purchased"])
+    _, scored, log = _inputs(spark, data_dir, model_dir, "franchise_play_rows", ["total_play_hours", "games_purchased"])
     return fr.enrich_franchise_plays(log, scored, pattern)
 
 
 def franchise_distribution(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                            pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Franchise players per persona and their share of all franchise players."""
-    model, scored, log = _inputs(spark, data_dir, model_dir)
+    model, scored, log = _inputs(spark, data_dir, model_dir, "franchise_distribution")
     stats = fr.franchise_user_stats(log, scored, pattern)
     return _with_persona_name(fr.franchise_distribution(stats), model)
 
@@ -136,21 +143,21 @@ def franchise_distribution(spark: SparkSession, data_dir: str, model_dir: str |
 def franchise_penetration(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                           pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Share of all playing users who played the franchise."""
-    _, scored, log = _inputs(spark, data_dir, model_dir)
+    _, scored, log = _inputs(spark, data_dir, model_dir, "franchise_penetration")
     return fr.franchise_penetration(fr.franchise_user_stats(log, scored, pattern), scored)
 
 
 def franchise_hours_by_persona(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                                pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per persona: exact median, mean and max franchise hours per player (one decimal) and players."""
-    model, scored, log = _inputs(spark, data_dir, model_dir)
+    model, scored, log = _inputs(spark, data_dir, model_dir, "franchise_hours_by_persona")
     return _with_persona_name(fr.franchise_hours(fr.franchise_user_stats(log, scored, pattern)), model)
 
 
 def franchise_hours_approx(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                            pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """As franchise_hours_by_persona, unrounded, with a sketch median for very large player counts."""
-    model, scored, log = _inputs(spark, data_dir, model_dir)
+    model, scored, log = _inputs(spark, data_dir, model_dir, "franchise_hours_approx")
     stats = fr.franchise_user_stats(log, scored, pattern)
     return _with_persona_name(fr.franchise_hours(stats, exact=False, digits=None), model)
 
@@ -158,21 +165,21 @@ def franchise_hours_approx(spark: SparkSession, data_dir: str, model_dir: str |
 def franchise_editions_by_persona(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                                   pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per persona: median, mean and max distinct franchise editions played per player (two decimals)."""
-    model, scored, log = _inputs(spark, data_dir, model_dir)
+    model, scored, log = _inputs(spark, data_dir, model_dir, "franchise_editions_by_persona")
     return _with_persona_name(fr.franchise_editions(fr.franchise_user_stats(log, scored, pattern)), model)
 
 
 def specialist_franchise_users(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                                pattern: str = DEFAULT_PATTERN, persona_id: int = SPECIALIST_PERSONA) -> DataFrame:
     """Within one persona: its users, those playing the franchise and those playing anything else."""
-    _, scored, log = _inputs(spark, data_dir, model_dir)
+    _, scored, log = _inputs(spark, data_dir, model_dir, "specialist_franchise_users")
     return fr.segment_franchise_users(fr.segment_play_split(log, scored, persona_id, pattern), persona_id)
 
 
 def specialist_franchise_share(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                                pattern: str = DEFAULT_PATTERN, persona_id: int = SPECIALIST_PERSONA) -> DataFrame:
     """Within one persona: franchise hours, other hours and the franchise percentage."""
-    _, scored, log = _inputs(spark, data_dir, model_dir)
+    _, scored, log = _inputs(spark, data_dir, model_dir, "specialist_franchise_share")
     return fr.segment_franchise_share(fr.segment_play_split(log, scored, persona_id, pattern), persona_id)
 
 
@@ -180,7 +187,7 @@ def top_other_titles_specialist(spark: SparkSession, data_dir: str, model_dir: s
                                 pattern: str = DEFAULT_PATTERN, persona_id: int = SPECIALIST_PERSONA,
                                 k: int = 10, min_players: int = 3) -> DataFrame:
     """One persona's top non-franchise titles by median hours among titles with enough play rows."""
-    _, scored, log = _inputs(spark, data_dir, model_dir)
+    _, scored, log = _inputs(spark, data_dir, model_dir, "top_other_titles_specialist")
     return fr.top_other_titles(log, scored, persona_id, pattern, k, min_players)
 
 
@@ -188,12 +195,11 @@ def franchise_report(spark: SparkSession, data_dir: str, model_dir: str | None =
                      pattern: str = DEFAULT_PATTERN, persona_id: int = SPECIALIST_PERSONA) -> DataFrame:
     """Franchise deep dive per persona: players, share, hours per player and editions played.
 
-    Scores the log once (the scored users are cut from the lineage so the
-    side reports do not re-score), writes the penetration, the specialist
+    Scores the log once (the side reports read the written scored users),
+    writes the penetration, the specialist
     split and top other titles next to the report, and returns the report.
     """
-    model, scored, log = _inputs(spark, data_dir, model_dir)
-    scored = write_table(scored, table_path(spark, data_dir, "franchise_report_scored_users"))
+    model, scored, log = _inputs(spark, data_dir, model_dir, "franchise_report")
     stats = fr.franchise_user_stats(log, scored, pattern)
     split = fr.segment_play_split(log, scored, persona_id, pattern)
     side = {
