@@ -7,15 +7,15 @@ Jobs never name a fixed folder.  Output tables go under an *output root*:
    shared storage, so every executor and a restarted driver see the same
    files.
 
-Lineage cuts (``DataFrame.checkpoint``) use the session's checkpoint folder
-(``spark.checkpoint.dir``).  Only when the session has none do we set one,
-under the output root, so that it is still on shared storage.
+Intermediate tables go to the session's shared folder (``spark.checkpoint.dir``),
+each to a fresh path, so that queries never overwrite each other's tables.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,22 +50,28 @@ def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_root(spark, data_dir)}/_streams/{name}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one only when unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{output_root(spark)}/_checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that driver and executors share, for tables that live as long as one run.
+
+    ``spark.checkpoint.dir`` names it on a cluster; only where the session has none is one set,
+    under the output root.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        configured = f"{output_root(spark)}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (written to shared storage, survives lost executors)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared folder and return the written table.
+
+    The lineage ends there, so a lost executor costs only the tasks it ran.  No two calls share a
+    folder, so a result that a caller still holds is never overwritten.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
