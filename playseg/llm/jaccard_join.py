@@ -6,6 +6,7 @@ Two documents link when ``100 * |A & B| >= percent * |A | B|`` for their sets of
 2. All n-grams get one global order: those that many documents repeat come last, the others by hash.
    A linked pair must share one of the first ``n - ceil(percent * n / 100) + 1`` n-grams of each
    side, so only these are exchanged.
+   How many of them a pair has in common already rules out most pairs.
 3. Within the nodes that share such an n-gram, every node is first compared with the smallest one.
    Then only nodes that are still in different groups are compared with each other.  A group of
    near copies therefore costs about one comparison for each member, not one for each pair, and no
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playseg.llm.words import hashed_words, mix, slices
@@ -180,6 +181,18 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perce
     )
 
 
+def _least_common(percent: int) -> Column:
+    """How many of the exchanged n-grams a linked pair has in common at least.
+
+    Null where their sizes alone rule out a link.  Of the side whose exchanged n-grams end first in the global order, only the others can add to
+    the overlap, and they are ``ceil(percent * n / 100) - 1``.
+    """
+    overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    others = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
+    near = percent * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
+    return F.when(near, F.greatest(overlap - others, F.lit(1)))
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, root: the smallest node that each linked node (a, b) reaches.
 
@@ -220,14 +233,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .where("first.node <> last")
     )
     shared = scratch_table(shared.select("gram", "node", "n", "first"), "shared_ngrams")
-    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     with_first = (
         shared.where("node <> first.node")
         .select(F.col("first.node").alias("a"), F.col("first.n").alias("n_a"), F.col("node").alias("b"), F.col("n").alias("n_b"))
-        .where(near)
-        .distinct()
+        .groupBy("a", "n_a", "b", "n_b")
+        .agg(F.count("*").alias("common"))
     )
-    with_first = scratch_table(with_first, "pairs")
+    # Half of what a link needs will do here: only n-grams that the first node leads are counted.
+    with_first = scratch_table(with_first.where(2 * F.col("common") >= _least_common(percent)).drop("common"), "pairs")
     groups = components(_links(with_first, docs, sets, width, percent))
 
     placed = shared.join(groups, "node", "left").select("gram", "node", "n", F.coalesce("root", "node").alias("root"))
@@ -235,7 +248,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     open_ = scratch_table(placed.join(by_root.select("gram"), "gram").distinct(), "open_ngrams")
     a = open_.select("gram", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
     b = open_.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    across = a.join(b, "gram").where("root_a < root_b").where(near).select("a", "n_a", "b", "n_b").distinct()
+    across = a.join(b, "gram").where("root_a < root_b").groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("common"))
+    across = across.where(F.col("common") >= _least_common(percent)).drop("common")
     tested = with_first.select("a", "b").union(with_first.select("b", "a"))
     across = scratch_table(across.join(tested, ["a", "b"], "left_anti"), "pairs")
     more = _links(across, docs, sets, width, percent)
