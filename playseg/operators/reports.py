@@ -117,19 +117,12 @@ def derive_persona_map(profiles: DataFrame, n_personas: int = 4) -> DataFrame:
     """Cluster profiles with the persona id the business rules give each cluster.
 
     The profile table has one row per cluster (four), so the rule runs on the
-    driver over those rows and is applied back as a CASE expression.
+    driver over those rows, and the plan behind them runs once.
     """
     rows = [r.asDict() for r in profiles.collect()]
     mapping = persona_rule(rows, n_personas)
-    persona = None
-    for cluster, pid in sorted(mapping.items()):
-        hit = F.col("cluster") == F.lit(cluster)
-        persona = F.when(hit, F.lit(pid)) if persona is None else persona.when(hit, F.lit(pid))
-    return profiles.select(
-        "cluster",
-        persona.alias("persona_id"),
-        "users",
-        "median_total_play_hours",
-        "median_games_purchased",
-        "median_max_play_hours",
-    )
+    names = ("users", "median_total_play_hours", "median_games_purchased", "median_max_play_hours")
+    kinds = dict(profiles.dtypes)
+    schema = ", ".join(["cluster " + kinds["cluster"], "persona_id int", *(f"{n} {kinds[n]}" for n in names)])
+    named = [(r["cluster"], mapping[r["cluster"]], *(r[n] for n in names)) for r in rows]
+    return profiles.sparkSession.createDataFrame(named, schema)

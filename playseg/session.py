@@ -75,13 +75,12 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the written table.
+    """Write ``df`` as Parquet to a new folder below ``path`` and return the written table.
 
-    Reading the table back cuts the lineage: later stages and the caller's
-    actions scan compact columnar files instead of recomputing the plan.
+    Every run has a folder of its own, so that a table which a caller or another job still reads is
+    never overwritten.  Reading the table back cuts the lineage.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    target = f"{path}/{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)

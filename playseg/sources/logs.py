@@ -54,17 +54,20 @@ def stream_glob(path: str) -> str:
 def read_raw_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw log with the fixed five-field schema.
 
-    Parquet input must have exactly five columns; CSV input is read in
+    Parquet input must have exactly five columns, taken by position whatever their names; CSV input is read in
     fail-fast mode so a row of another width stops the job with an error.
     """
     if fmt == "parquet":
-        found = spark.read.parquet(path).schema
-        if len(found.fields) != len(RAW_LOG_SCHEMA.fields):
+        found = spark.read.parquet(path)
+        wanted = [f.dataType.simpleString() for f in RAW_LOG_SCHEMA.fields]
+        if len(found.columns) != len(wanted):
             raise LogWidthError(
-                f"raw log {path} has {len(found.fields)} columns, expected "
-                f"{len(RAW_LOG_SCHEMA.fields)} (user_id, game_name, behavior, value, extra)"
+                f"raw log {path} has {len(found.columns)} columns, expected "
+                f"{len(wanted)} (user_id, game_name, behavior, value, extra)"
             )
-        return spark.read.schema(RAW_LOG_SCHEMA).parquet(path)
+        if [kind for _, kind in found.dtypes] != wanted:
+            raise TypeError(f"raw log {path} has columns of types {[k for _, k in found.dtypes]}, expected {wanted}")
+        return found.toDF(*RAW_LOG_SCHEMA.names)
     if fmt == "csv":
         return (
             spark.read.schema(RAW_LOG_SCHEMA)

@@ -1,128 +1,5 @@
-"""Shared fixtures: one local Spark session, table folders, and a DuckDB oracle.
+"""Makes the shared fixtures known to all tests of this folder."""
 
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and
-``sf0.1`` (and ``odd``, a small copy with nulls and repeated keys).
-"""
+from table_checks import medium, odd, small, spark
 
-from __future__ import annotations
-
-import datetime as dt
-import glob
-import math
-import os
-
-import duckdb
-import pytest
-from pyspark.sql import SparkSession
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    out = tmp_path_factory.mktemp("playseg-out")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("playseg-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.warehouse.dir", str(out / "warehouse"))
-        .config("playseg.output.dir", str(out / "tables"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(str(out / "checkpoints"))
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def small():
-    return data_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium():
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd():
-    return data_dir("odd")
-
-
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB with one view per Parquet table of ``folder``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    columns = [d[0] for d in cur.description]
-    return columns, cur.fetchall()
-
-
-def _norm(value):
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def _sort_key(row):
-    def key(v):
-        if v is None:
-            return (0, "")
-        if isinstance(v, float):
-            if math.isnan(v):
-                return (3, "nan")
-            return (1, f"{v:.6g}" if math.isfinite(v) else str(v))
-        return (2, repr(v))
-
-    return tuple(key(v) for v in row)
-
-
-def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is b
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        if math.isinf(a) or math.isinf(b):
-            return a == b
-        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(actual, expected, rel=1e-9, abs_tol=1e-9):
-    """Order-insensitive comparison of two row lists, doubles within a tolerance."""
-    left = sorted((_norm(tuple(r)) for r in actual), key=_sort_key)
-    right = sorted((_norm(tuple(r)) for r in expected), key=_sort_key)
-    assert len(left) == len(right), f"{len(left)} rows != {len(right)} rows"
-    for i, (a, b) in enumerate(zip(left, right)):
-        assert _close(a, b, rel, abs_tol), f"row {i}: {a} != {b}"
-
-
-def assert_matches_sql(df, folder: str, sql: str, rel=1e-9, abs_tol=1e-9):
-    """A Spark result equals the SQL oracle: same columns, same rows."""
-    columns, expected = duck_rows(folder, sql)
-    assert df.columns == columns, f"{df.columns} != {columns}"
-    assert_same_rows(df.collect(), expected, rel, abs_tol)
+__all__ = ["medium", "odd", "small", "spark"]

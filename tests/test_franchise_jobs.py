@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 
 from playseg.plans import franchise_jobs as jobs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 
 from playseg.operators.reports import persona_rule
 from playseg.plans import report_jobs as jobs

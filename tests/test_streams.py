@@ -6,7 +6,7 @@ import os
 import shutil
 
 import pytest
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 from playseg.plans import log_jobs, request_jobs, scoring_jobs
 from playseg.streaming import log_streams, request_streams
