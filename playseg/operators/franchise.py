@@ -86,7 +86,7 @@ def _spread(stats: DataFrame, column: str, names: tuple[str, str, str], exact: b
         F.avg(column).alias(mean_name), F.max(column).cast("double").alias(max_name), F.count(F.lit(1)).alias("_users")
     )
     if exact:
-        medians = exact_median(stats, ["persona_id"], column, median_name, accuracy)
+        medians = exact_median(stats, ["persona_id"], column, median_name)
     else:
         medians = approx_median(stats, ["persona_id"], column, median_name, accuracy)
     return moments.join(medians, "persona_id")

@@ -5,74 +5,57 @@ task's memory.  Persona groups hold a quarter or more of all users, and one
 title holds a tenth of all play rows, so at full scale that buffer is
 unbounded.  ``exact_median`` instead:
 
-1. sketches each group with ``percentile_approx`` (bounded memory, merged
-   map-side) and takes a narrow value band around the 50th percentile;
-2. counts, per group, the values below the band and the rows of each
-   distinct value inside it (one aggregation, partial aggregation on the map
-   side, ties collapse to one row);
-3. walks the cumulative counts of that short histogram with a window to pick
-   the two middle ranks.
-
-The band holds about ``8 / accuracy`` of a group's rows, so step 3 never sees
-a whole group.  If the sketch ever misses (its error bound is probabilistic
-only in corner cases), the affected groups - and only those - fall back to
-Spark's exact ``median``, so the answer is always exact.
+1. counts the rows of each group and value (combined on the map side, then
+   spread over all tasks by group *and* value);
+2. adds these counts up in narrow ranges of values and finds the one or two
+   ranges that hold the middle ranks;
+3. ranks only the values of those ranges.
+
+Raw rows are never exchanged, and no step needs a whole group in one task.
 
 Group keys must be non-null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+_RANGES_PER_DOUBLING = 256
+_SMALLEST_EXPONENT = 1075
 
 
-def exact_median(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    alias: str = "median",
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
+def _value_range(x: Column) -> Column:
+    """Number of the range that holds ``x``; grows with ``x``, and each range is about 0.3 % wide."""
+    steps = F.rint(F.log2(F.abs(x)) * _RANGES_PER_DOUBLING) + _SMALLEST_EXPONENT * _RANGES_PER_DOUBLING
+    return F.when(x == 0, F.lit(0.0)).otherwise(F.signum(x) * steps)
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:
     """Exact median of ``value`` per ``keys`` (mean of the two middle values for even counts).
 
     Nulls are ignored; groups whose values are all null have no row.
     """
     rows = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    pad = 4.0 / accuracy
-    probes = F.array(F.lit(max(0.0, 0.5 - pad)), F.lit(min(1.0, 0.5 + pad)))
-    bounds = (
-        rows.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", probes, accuracy).alias("_q"))
-        .select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    )
-    x = F.col("_x")
-    band = F.when(x < F.col("_lo"), F.lit(0)).when(x > F.col("_hi"), F.lit(2)).otherwise(F.lit(1))
-    histogram = (
-        rows.join(bounds, keys)
-        .groupBy(*keys, "_n", band.alias("_band"), F.when(band == 1, x).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    running = Window.partitionBy(*keys).orderBy("_band", "_v").rowsBetween(Window.unboundedPreceding, 0)
-    histogram = histogram.withColumn("_end", F.sum("_c").over(running))
-    histogram = histogram.withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    counts = rows.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")).withColumn("_range", _value_range(F.col("_x")))
+
     low_rank = F.floor((F.col("_n") + 1) / 2)
     high_rank = F.floor(F.col("_n") / 2) + 1
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in"))
+    ranges = ranges.withColumns({"_n": F.sum("_in").over(group), "_upto": F.sum("_in").over(upto)})
+    middle = ranges.where((F.col("_upto") >= low_rank) & (F.col("_upto") - F.col("_in") < high_rank))
+    middle = middle.select(*keys, "_range", "_n", (F.col("_upto") - F.col("_in")).alias("_before"))
 
-    def value_at(rank):
-        hit = (F.col("_band") == 1) & (F.col("_start") <= rank) & (rank <= F.col("_end"))
-        return F.max(F.when(hit, F.col("_v")))
+    inside = Window.partitionBy(*keys, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(middle, [*keys, "_range"]).withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
 
-    picked = histogram.groupBy(*keys).agg(value_at(low_rank).alias("_m1"), value_at(high_rank).alias("_m2"))
-    picked = picked.select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias("_m"))
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") < rank) & (rank <= F.col("_end")), F.col("_x")))
 
-    missed = picked.where(F.col("_m").isNull()).select(*keys)
-    fallback = rows.join(missed, keys, "left_semi").groupBy(*keys).agg(F.median("_x").alias("_fallback"))
-    return picked.join(fallback, keys, "left").select(
-        *keys, F.coalesce(F.col("_m"), F.col("_fallback")).alias(alias)
-    )
+    return ranked.groupBy(*keys).agg(((value_at(low_rank) + value_at(high_rank)) / 2).alias(alias))
 
 
 def approx_median(
@@ -103,12 +86,12 @@ def grouped_medians(
 
     The columns are unpivoted to ``(keys, feature, value)`` rows so one
     median job serves them all, then pivoted back with an explicit value
-    list (a single small aggregation).
+    list (a single small aggregation).  ``accuracy`` is that of inexact medians.
     """
     long = _unpivot(df, keys, columns)
     group = [*keys, "_feature"]
     if exact:
-        med = exact_median(long, group, "_value", "_med", accuracy)
+        med = exact_median(long, group, "_value", "_med")
     else:
         med = approx_median(long, group, "_value", "_med", accuracy)
     wide = med.groupBy(*keys).pivot("_feature", columns).agg(F.first("_med"))

@@ -52,7 +52,7 @@ def title_stats(rows: DataFrame, by: list[str], exact: bool = True, accuracy: in
     keys = [*by, "game_name"]
     counts = titled.groupBy(*keys).agg(F.count(F.lit(1)).alias("player_count"))
     if exact:
-        medians = exact_median(titled, keys, "hours", "median_hours", accuracy)
+        medians = exact_median(titled, keys, "hours", "median_hours")
     else:
         medians = approx_median(titled, keys, "hours", "median_hours", accuracy)
     return medians.join(counts, keys).select(*keys, "median_hours", "player_count")
