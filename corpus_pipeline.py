@@ -16,7 +16,7 @@ from playseg.session import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier ordinary than toxic."""
+    """Documents that are not likelier toxic than ordinary; all of them where the labels can't tell."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.keep_ordinary(docs, model)
 

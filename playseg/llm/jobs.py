@@ -60,15 +60,15 @@ def document_log_probability(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _classified(scores: DataFrame, held_out: Column) -> DataFrame:
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+def _classified(scores: DataFrame, held_out: Column, predicted: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.cast("int").alias("predicted"))
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by trees that learn from two thirds of the labels."""
     docs, held_out = _table(spark, folder, "documents"), _fold(3, 1)
     trees = quality_trees.train(docs, _table(spark, folder, "labels").where(~held_out))
-    return _classified(quality_trees.score(docs, trees), held_out)
+    return _classified(quality_trees.score(docs, trees), held_out, F.col("score") >= 0.5)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by models that learn from four fifths of the labels."""
     docs, held_out = _table(spark, folder, "documents"), _fold(5, 0)
     model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
-    return _classified(toxicity.score(docs, model), held_out)
+    return _classified(toxicity.score(docs, model), held_out, F.col("score") > 0.5)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,8 +175,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel:
     """Fit on documents (``doc_id``, ``text``) whose ``toxic`` label is 0 or 1.
 
-    Four fifths of the sample are counted, the others set the scale of the score.  Without labelled
-    documents every score is one half.
+    Four fifths of the sample are counted, the others set the scale of the score.  Where either part
+    lacks documents of a class, nothing tells the classes apart, and every score is one half.
     """
     sample = scratch_table(labelled_sample(docs, labels, "toxic", most), "toxicity_sample")
     counts = _gram_counts(sample.where(~in_part("doc_id", 5, 0))).toArrow()
@@ -185,7 +185,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Toxi
     found = _ratios(grams[order], [counts.column(c).to_numpy()[order].astype(float) for c in ("ordinary", "toxic")])
     unseen = _evidence(sample.where(in_part("doc_id", 5, 0)), found, ("y",)).toArrow()
     x, y = (unseen.column(c).to_numpy().astype(float) for c in ("evidence", "y"))
-    slope, offset = _logistic(x, y)
+    both = 0 < y.sum() < len(y) and all(counts.column(c).to_numpy().any() for c in ("ordinary", "toxic"))
+    slope, offset = _logistic(x, y) if both else (0.0, 0.0)
     return ToxicityModel(found.grams, found.gram_ratio, found.contexts, found.context_ratio, slope, offset)
 
 
@@ -203,6 +204,9 @@ def _probability(model: ToxicityModel):
 
 
 def keep_ordinary(docs: DataFrame, model: ToxicityModel, most: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose score is below ``most``, in the same task that scores them."""
+    """The rows of ``docs`` whose score is at most ``most``, in the same task that scores them.
+
+    A model that can't tell the classes apart scores one half, so by default it rejects nothing.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return _evidence(rows, model, ("row",)).where(_probability(model) < most).select("row.*")
+    return _evidence(rows, model, ("row",)).where(_probability(model) <= most).select("row.*")
