@@ -8,13 +8,13 @@ cuts, children and values, so that a batch of documents walks down a tree with o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playseg.llm.labels import labelled_sample
+from playseg.llm.labels import labelled_sample, sampling_shift
 from playseg.llm.words import hash_spans, mix, slices, word_spans
 
 #: Labelled documents of either class that the trees are fitted on at most.
@@ -145,7 +145,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Tree
     sample = labelled_sample(docs, labels, "quality", most).select("text", "y").mapInArrow(run, "y int, x array<double>")
     rows = sample.toArrow()
     x = np.array(rows.column("x").to_pylist(), float).reshape(-1, len(FEATURES))
-    return fit(x, rows.column("y").to_numpy().astype(float))
+    trees = fit(x, rows.column("y").to_numpy().astype(float))
+    return replace(trees, start=trees.start + sampling_shift(labels, "quality", most)) if len(x) else trees
 
 
 def score(docs: DataFrame, trees: Trees) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playseg.llm.labels import in_part, labelled_sample
+from playseg.llm.labels import in_part, labelled_sample, sampling_shift
 from playseg.llm.words import LOWER, hash_spans, slices, word_spans
 from playseg.session import scratch_table
 
@@ -186,7 +186,10 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Toxi
     unseen = _evidence(sample.where(in_part("doc_id", 5, 0)), found, ("y",)).toArrow()
     x, y = (unseen.column(c).to_numpy().astype(float) for c in ("evidence", "y"))
     both = 0 < y.sum() < len(y) and all(counts.column(c).to_numpy().any() for c in ("ordinary", "toxic"))
-    slope, offset = _logistic(x, y) if both else (0.0, 0.0)
+    if not both:
+        return ToxicityModel(found.grams, found.gram_ratio, found.contexts, found.context_ratio)
+    slope, offset = _logistic(x, y)
+    offset += sampling_shift(labels, "toxic", most)
     return ToxicityModel(found.grams, found.gram_ratio, found.contexts, found.context_ratio, slope, offset)
 
 
