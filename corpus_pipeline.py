@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playseg.llm import jaccard_join, jobs, mixing, pieces, secret_scan, toxicity
-from playseg.session import shared_folder
+from playseg.session import scratch_table, shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,9 +22,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each group of near duplicates: the one with the smallest id, a null id last.
+
+    Rows are told apart by a key of their own, so rows without an id count, and of repeated rows one
+    stays.  Rows without words are no duplicates of each other and all stay.
+    """
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
+    keyed = scratch_table(keyed, "keyed_documents")
+    groups = jaccard_join.similar_documents(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    ids = keyed.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")
+    kept = groups.withColumnRenamed("doc_id", "key").join(ids, "key").groupBy("component_id").agg(first)
+    return keyed.join(kept.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,7 +87,12 @@ def mix(
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with every document as often as the mix has it.  Repeated ids share one decision."""
-    copies = mix(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    chosen = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
+    """``docs`` with every document as often as the mix has it.  Repeated ids share one decision.
+
+    Documents without an id are told apart by a hash of their text.
+    """
+    known = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id")
+    copies = mix(docs.select(known, "source", "text"), **options)
+    copies = copies.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    chosen = docs.select(known, F.struct("*").alias("row")).join(copies, "doc_id")
     return chosen.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

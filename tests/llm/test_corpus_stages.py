@@ -1,6 +1,7 @@
 """The stages from raw documents to a corpus, on small rows made up for the tests."""
 
 import corpus_pipeline
+from playseg.llm import mixing
 
 DOCUMENT = "doc_id long, text string"
 LABEL = "doc_id long, quality int, toxic int"
@@ -12,3 +13,18 @@ def test_toxicity_stage_keeps_all_documents_when_labels_cannot_tell(spark, tmp_p
     for n, rows in enumerate(([], [(99, 1, 1)], [(3, 1, 1)], [(3, 1, 0), (4, 1, 1)], one_class)):
         spark.createDataFrame(rows, LABEL).write.parquet(f"{tmp_path}/{n}/labels.parquet")
         assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{n}").count() == 30
+
+
+def test_one_row_of_each_group_stays_with_and_without_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(20)) for x in "abc")
+    rows = [(7, a), (7, a), (3, a), (None, a), (None, b), (None, b), (5, c), (5, c), (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (None, b), (5, c), (None, None), (9, "")], key=str)
+
+
+def test_mixing_takes_documents_without_ids(spark):
+    docs = spark.createDataFrame([(None, f"word{i} " * 5, "s") for i in range(40)], f"{DOCUMENT}, source string")
+    taken = mixing.mixed(docs, factor=0.5).collect()
+    assert len(taken) == len({r.text for r in taken}) == 20
+    assert all(r.doc_id is None for r in taken)
