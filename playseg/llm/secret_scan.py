@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"()(AKIA[A-Z0-9]{16,})"
 HEX = r"()([0-9a-f]{24,})"
-RANDOM = r"()((?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,})"
+RANDOM = r"()((?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,})"
 #: Kinds in the order that spans with one start are listed in, and the least length of the second group.
 KINDS = {"assign": (ASSIGN, 6), "access": (ACCESS, 20), "hex": (HEX, 24), "random": (RANDOM, 20)}
 FALSE_FINDS = 0.01
