@@ -5,9 +5,6 @@ shards of about ``SHARD_PAIRS`` pairs.  Pairs of a very common first word are sp
 The model is written as files of sorted hash arrays to the session's shared folder.  Spark copies
 them to every executor once, where all workers map the same pages into memory, so a worker reads
 only what its documents ask for, and neither the driver nor a task ever holds the whole model.
-
-Pairs seen once are counted, but not stored: their whole weight goes to the shorter context, which
-is the model with a first discount of 1.
 """
 
 from __future__ import annotations
@@ -41,7 +38,7 @@ class WordModel:
     word_shards: int
     tokens: int
     vocabulary: int
-    discounts: tuple[float, float]
+    discounts: tuple[float, float, float]
     unseen: float
 
 
@@ -117,7 +114,7 @@ def _flat(table: pa.Table, column: str, kind: type = np.uint64) -> np.ndarray:
 
 def _merge_shard(table: pa.Table) -> pa.Table:
     """One shard's sums for each first and second word, and in a last row without a word its pairs
-    seen twice or more and how many pairs were seen once, twice, three and four times."""
+    and how many of them were seen once, twice, three and four times."""
     shard = table.column("shard")[0].as_py()
     first, second, counts = _flat(table, "first"), _flat(table, "second"), _flat(table, "counts", np.int32)
     key = _pair(first, second)
@@ -130,12 +127,11 @@ def _merge_shard(table: pa.Table) -> pa.Table:
     as_first = [np.bincount(at, x, len(words)) for x in (counts, counts == 1, counts == 2, counts > 2)]
     nexts, types = np.unique(second, return_counts=True)
     none, zero = np.zeros(len(nexts)), np.zeros(len(words))
-    stored = counts > 1
     word = np.concatenate([words, nexts]).view(np.int64)
     sums = [np.concatenate([x, none]).astype(np.int64) for x in as_first] + [np.concatenate([zero, types]).astype(np.int64)]
     n = len(word)
     seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-    pairs = _record(_PAIRS, shard, key[stored], counts[stored].astype(np.float32))
+    pairs = _record(_PAIRS, shard, key, counts.astype(np.float32))
     return pa.table(
         {
             "shard": pa.array(np.full(n + 1, shard, np.int32)),
@@ -174,7 +170,7 @@ def train(docs: DataFrame) -> WordModel:
     merged = scratch_table(merged, "pair_counts")
 
     seen = merged.where("word is null").agg(*(F.sum(c) for c in ("n", "once", "twice", "more"))).first()
-    _, two, three = _discounts([x or 0 for x in seen])
+    one, two, three = _discounts([x or 0 for x in seen])
     sums = [F.sum(c).alias(c) for c in ("n", "once", "twice", "more", "types")]
     words = scratch_table(merged.where("word is not null").groupBy("word").agg(*sums), "word_counts")
     start, end = int(_START.astype(np.int64)), int(_END.astype(np.int64))
@@ -193,7 +189,7 @@ def train(docs: DataFrame) -> WordModel:
         "word",
         F.when(F.col("word") == end, F.lit(documents[0] if documents else 0)).otherwise(F.col("n")).cast("double").alias("n"),
         ((F.col("types") - cut) / max(types, 1) + unseen).cast("float").alias("p"),
-        F.try_divide(F.col("once") + two * F.col("twice") + three * F.col("more"), F.col("n")).cast("float").alias("backoff"),
+        F.try_divide(one * F.col("once") + two * F.col("twice") + three * F.col("more"), F.col("n")).cast("float").alias("backoff"),
         F.expr(f"cast(pmod(word & {(1 << 62) - 1}, {word_shards}) as int)").alias("shard"),
     )
 
@@ -212,7 +208,7 @@ def train(docs: DataFrame) -> WordModel:
     for file in spark.read.text(path).inputFiles():
         spark.sparkContext.addFile(file)
         names.append(os.path.basename(file))
-    return WordModel(tuple(names), common, shards, word_shards, int(tokens), int(vocabulary), (two, three), unseen)
+    return WordModel(tuple(names), common, shards, word_shards, int(tokens), int(vocabulary), (one, two, three), unseen)
 
 
 _open: dict[tuple[str, ...], dict] = {}
@@ -267,7 +263,7 @@ def score(docs: DataFrame, model: WordModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped = _mapped(model)
-        two, three = model.discounts
+        discounts = np.array([0.0, *model.discounts])
         for batch in batches:
             for part in slices(batch, "text"):
                 first, second, bounds = _tokens(part.column("text"))
@@ -277,7 +273,7 @@ def score(docs: DataFrame, model: WordModel) -> DataFrame:
                 before, token = at[: len(first)], at[len(first) :]
                 key, place, back = np.unique(_pair(first, second), return_index=True, return_inverse=True)
                 (count,) = _look_up(mapped, _PAIRS, key, _shard(first[place], key, model.common, model.shards), 1)
-                count = (count - np.where(count > 2, three, np.where(count > 1, two, 0)))[back]
+                count = (count - discounts[np.minimum(count, 3).astype(int)])[back]
                 total = n[before]
                 known = total > 0
                 chance = np.where(known, count / np.maximum(total, 1) + backoff[before] * p[token], p[token])
