@@ -2,9 +2,10 @@
 
 Counting runs in Spark: every task counts the word pairs of its documents, and the counts meet in
 shards of about ``SHARD_PAIRS`` pairs.  Pairs of a very common first word are spread over all shards.
-The model is written as files of sorted hash arrays to the session's shared folder.  Spark copies
-them to every executor once, where all workers map the same pages into memory, so a worker reads
-only what its documents ask for, and neither the driver nor a task ever holds the whole model.
+The model is written as files of sorted hash arrays to the session's shared folder.  All workers of
+an executor map the same pages into memory, so a worker reads only what its documents ask for, and
+no process ever holds the whole model.  Files in a mounted folder are mapped where they are.  From
+other stores Spark first copies them to the disk of every executor, and of the driver too.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ _WORDS, _PAIRS = 0, 1
 
 @dataclass(frozen=True)
 class WordModel:
-    """Names of the model's files on every executor, and its totals."""
+    """The model's files, by path if mounted and else by the name of Spark's copies, and its totals."""
 
     files: tuple[str, ...]
     common: np.ndarray
@@ -206,8 +208,12 @@ def train(docs: DataFrame) -> WordModel:
     records.select(F.col("record").cast("string").alias("value")).write.text(path)
     names = []
     for file in spark.read.text(path).inputFiles():
-        spark.sparkContext.addFile(file)
-        names.append(os.path.basename(file))
+        url = urlsplit(file)
+        if url.scheme == "file":
+            names.append(unquote(url.path))
+        else:
+            spark.sparkContext.addFile(file)
+            names.append(os.path.basename(file))
     return WordModel(tuple(names), common, shards, word_shards, int(tokens), int(vocabulary), (one, two, three), unseen)
 
 
@@ -215,12 +221,12 @@ _open: dict[tuple[str, ...], dict] = {}
 
 
 def _mapped(model: WordModel) -> dict[tuple[int, int], list[np.ndarray]]:
-    """The sorted arrays of all shards, mapped from the files that Spark has copied to this executor."""
+    """The sorted arrays of all shards, mapped from the model's files."""
     if model.files not in _open:
         _open.clear()
         found = {}
         for name in model.files:
-            path = SparkFiles.get(name)
+            path = name if os.path.isabs(name) else SparkFiles.get(name)
             data = np.memmap(path, np.uint8, "r") if os.path.getsize(path) else np.zeros(0, np.uint8)
             at = 0
             while at < len(data):
