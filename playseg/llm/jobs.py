@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playseg.llm import (
+    centroid_clusters,
+    inner_products,
     jaccard_join,
     mixing,
     pieces,
@@ -18,6 +21,8 @@ from playseg.llm import (
     toxicity,
     word_model,
 )
+from playseg.llm.vectors import integer_vectors, matrix
+from playseg.session import scratch_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -114,3 +119,29 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("bytes").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str, clusters: int = 40, rounds: int = 5) -> DataFrame:
+    """Cluster of every embedding of 64 components, and how close the clusters are.
+
+    The first centroids are the vectors whose ids have the smallest hashes.
+    """
+    vectors = integer_vectors(_table(spark, folder, "embeddings"), 256, 64)
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    starts = vectors.orderBy(F.asc_nulls_last(order), "vector").limit(clusters).select("vector").toArrow()
+    found, centroids = centroid_clusters.cluster_vectors(vectors, matrix(starts.column("vector")), rounds)
+    found = scratch_table(found, "vector_clusters")
+    hashes = [(i, hashlib.sha256(",".join(str(int(x)) for x in c).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    hashes = spark.createDataFrame(hashes, "cluster int, centroid_sha256 string")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())).join(hashes, "cluster")
+    # One row for each cluster.
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every twentieth id."""
+    vectors = integer_vectors(_table(spark, folder, "embeddings"), 64)
+    return inner_products.largest_products(vectors, F.col("vec_id") % 20 == 0, 20)
