@@ -29,6 +29,8 @@ from playseg.llm.words import EXACT, hash_spans, slices, text_bytes
 MARK = "▁"
 _UNKNOWN_COST = 10.0
 _LONG = 64
+#: Bytes of text that are encoded at a time; encoding takes some 30 times as much memory.
+_SLICE = 1 << 20
 #: Stretches whose ids a worker remembers, about 40 bytes each.
 _REMEMBERED = 1 << 20
 
@@ -251,7 +253,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(key, sent.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE):
                 texts = part.column("text")
                 ids, bounds = encoder.encode(texts)
                 null = texts.is_null().to_numpy(zero_copy_only=False)
