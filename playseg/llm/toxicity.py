@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playseg.llm.labels import in_part, labelled_sample, sampling_shift
 from playseg.llm.words import LOWER, hash_spans, slices, word_spans
@@ -27,6 +28,8 @@ DISCOUNT = 0.75
 TOXIC_SHARE = 0.02
 #: Labelled documents of either class that a model is fitted on at most.
 MOST_LABELLED = 20_000
+#: Bytes of text that are scored at a time.
+_SLICE = 2 << 20
 _SPACE = np.uint64(32)
 
 
@@ -145,7 +148,7 @@ def _evidence(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE):
                 grams, begins, number, bounds = _distinct_words(part.column("text"))
                 ratio = np.minimum(_word_ratios(grams, begins, sent.value), 50)
                 word = np.log1p(TOXIC_SHARE * np.expm1(ratio))
@@ -154,8 +157,8 @@ def _evidence(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("d
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(evidence)], [*keep, "evidence"])
 
     chosen = docs.select(*keep, "text")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema[:-1])
-    return chosen.mapInArrow(run, f"{schema}, evidence double")
+    schema = T.StructType([*chosen.schema.fields[:-1], T.StructField("evidence", T.DoubleType())])
+    return chosen.mapInArrow(run, schema)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -28,3 +28,17 @@ def test_mixing_takes_documents_without_ids(spark):
     taken = mixing.mixed(docs, factor=0.5).collect()
     assert len(taken) == len({r.text for r in taken}) == 20
     assert all(r.doc_id is None for r in taken)
+
+
+def test_the_whole_pipeline_runs_on_odd_tables(spark, tmp_path):
+    """Column names that need quoting, null and repeated rows; the password is made up."""
+    texts = [None, "", "one two three four five six", "ONE two three four five six", "password=abcdefgh stays out", "é日本 " * 50]
+    rows = [(i, t, "en", "s", 1, "x") for i, t in enumerate(texts * 2)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, `source url-a` string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0)], LABEL).write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert found and found[0].asDict().keys() >= {"doc_id", "source url-a", "piece_ids"}
+    assert all(r.lossless for r in found if r.text is not None)
+    assert not any("abcdefgh" in (r.text or "") for r in found)
+    assert {r.text for r in found} <= {None, "", texts[2], texts[3], "[secret] stays out", texts[5]}
