@@ -5,8 +5,9 @@ filled by Efraimidis-Spirakis sampling: each document draws an exponential key,
 weight, and the smallest keys are taken until their sizes reach the rest.  Draws are hashes of the
 document's id and the seed, so a rerun takes the same documents.
 
-The running sums don't sort a source in one task: keys are cut into slices of about equal share, the
-slices' sizes are summed first, and only the documents of a slice are ordered among themselves.
+The running sums don't sort a source in one task: keys are cut into slices, the slices' sizes are summed
+first, and only the documents of a slice are ordered among themselves.  Slices grow with the key, so that
+whatever the quality weights are, a slice has at most about one in 2,800 of a source's documents.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from playseg.llm.words import count_of, word_count
 from playseg.session import scratch_table
 
-SLICES = 4096
+#: Slices for each factor e between keys.
+SLICES = 1024
 
 
 def text_quality(text: Column) -> Column:
@@ -68,7 +70,7 @@ def mix(
     draw = (bits + 2.0**63 + 1) / (2.0**64 + 4096)
     text = F.col("text")
     rows = docs.select("doc_id", "source", word_count(text).alias("size"), (-F.log(draw) / text_quality(text)).alias("key"))
-    rows = scratch_table(rows.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES)), "mix_sizes")
+    rows = scratch_table(rows.withColumn("slice", F.floor(F.log("key") * SLICES)), "mix_sizes")
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, factor, most)
     sources = scratch_table(sources, "mix_targets").withColumnRenamed("source", "name")
 
