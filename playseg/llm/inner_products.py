@@ -106,8 +106,12 @@ def largest_products(vectors: DataFrame, is_query, k: int) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     rows = vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("length", length)
     parts = -(-vectors.count() // PART_ROWS) or 1
-    rows = rows.repartitionByRange(parts, F.desc("length"), "vec_id").withColumn("part", F.spark_partition_id())
+    rows = rows.repartitionByRange(parts, F.desc("length"), "vec_id").withColumn("range", F.spark_partition_id())
     rows = scratch_table(rows, "vectors_by_length")
+    # Ranges that turned out small share a part.  There is one row for each range here.
+    before = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+    ranges = rows.groupBy("range").agg(F.count("*").alias("n")).select("range", F.floor(before / PART_ROWS).cast("int").alias("part"))
+    rows = rows.join(ranges, "range").drop("range")
 
     queries = rows.where(is_query)
     blocks = -(-queries.count() // BLOCK_ROWS) or 1
