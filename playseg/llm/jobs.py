@@ -109,7 +109,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by models that learn from four fifths of the labels."""
     docs, held_out = _table(spark, folder, "documents"), _fold(5, 0)
     model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
-    return _classified(toxicity.score(docs, model), held_out, F.col("score") > 0.5)
+    return _classified(toxicity.score(docs, model), held_out, F.col("score") >= 0.5)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dealing documents to shards with about equal bytes, words and rows.
 
-Equal texts form a group and go to one shard, unless a group is so large that no shard could balance
-it; such a group is cut into pieces by a hash of the ids.  Small groups are bundled by a hash of the
+Equal texts form a group and go to one shard, unless a group is larger than a shard; such a group is cut
+into pieces by a hash of the ids.  Small groups are bundled by a hash of the
 text, so that the number of things to place is bounded whatever the number of documents.  Each is
 placed, largest first, on the shard where the dot product of its size and the residual capacity is
 highest.
@@ -18,8 +18,8 @@ from playseg.llm.words import word_count
 from playseg.session import scratch_table
 
 BUNDLES = 1 << 14
-#: A group above this part of a shard is cut into pieces of at most a quarter of that.
-LARGE = 1 / 2
+#: Pieces that a group larger than a shard is cut into, for each shard that it would fill.
+PIECES = 4
 _SIZES = ("bytes", "words", "rows")
 
 
@@ -52,9 +52,9 @@ def shard(docs: DataFrame, shards: int = 24) -> DataFrame:
     sums = [F.sum(c).alias(c) for c in _SIZES]
     total = rows.agg(*sums).first()
     share = F.greatest(*(F.col(c) * float(shards) / max(total[c] or 0, 1) for c in _SIZES))
-    groups = rows.groupBy("group").agg(*sums).where(share > LARGE)
-    # At most 3 * shards / LARGE groups are that large.
-    large = groups.select("group", F.ceil(share * 4 / LARGE).cast("int").alias("pieces")).orderBy("group").toArrow()
+    groups = rows.groupBy("group").agg(*sums).where(share > 1)
+    # At most 3 * shards groups are that large.
+    large = groups.select("group", F.ceil(share * PIECES).cast("int").alias("pieces")).orderBy("group").toArrow()
     pieces = large.column("pieces").to_numpy()
     large = large.append_column("first", pa.array(BUNDLES + np.cumsum(pieces) - pieces, pa.int64()))
     large = spark.createDataFrame(large.to_pylist(), "group long, pieces int, first long")
