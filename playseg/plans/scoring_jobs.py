@@ -11,16 +11,18 @@ or an inconsistent model stops the job (``ModelError``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playseg.functions.columns import BASE_FEATURES, slot_column
 from playseg.operators import features as feat
 from playseg.operators import scoring
 from playseg.plans.log_jobs import USER_FEATURES_MODEL_VOCABULARY_SQL
 from playseg.session import table_path, write_table
-from playseg.sources.logs import read_typed_log
+from playseg.sources.logs import read_raw_log, read_typed_log, typed_log
 from playseg.sources.model_store import SegmentationModel, load_model, model_table_path
 from playseg.sources.model_store import load_model_check as model_check
+from playseg.streaming.tables import UpsertTable
 
 # Features against the saved vocabulary, then the saved transform, projection and nearest centroid.
 _FEATURE_BODY = USER_FEATURES_MODEL_VOCABULARY_SQL.strip()[len("WITH") :]
@@ -174,6 +176,50 @@ def score_log(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     return scored_users(spark, data_dir, model)
 
 
+def score_csv_log(spark: SparkSession, csv_path: str, model_dir: str) -> DataFrame:
+    """Cluster and persona of every playing user of a headerless CSV log, with the saved model."""
+    model = load_model(spark, model_dir)
+    return scoring.score(feat.user_features(typed_log(read_raw_log(spark, csv_path, "csv")), model.titles), model, ["user_id"])
+
+
+def scored_by_models(log: DataFrame, models: dict[str, SegmentationModel]) -> DataFrame:
+    """user_id and, by name, the persona id that each model gives the user, from one pass over the log.
+
+    The models' vocabularies may differ: hours are summed for the titles of all, and each model reads
+    those of its own.
+    """
+    titles = list(dict.fromkeys(title for model in models.values() for title in model.titles))
+    features = feat.user_features(log, titles)
+
+    def own(model: SegmentationModel) -> list[Column]:
+        slots = [F.col(slot_column(titles.index(title))) for title in model.titles]
+        return [c.alias(name) for c, name in zip([*map(F.col, BASE_FEATURES), *slots], model.features)]
+
+    scored = features.select("user_id", *(F.struct(*own(model)).alias(name) for name, model in models.items()))
+    done: list[str] = []
+    for name, model in models.items():
+        waiting = [n for n in models if n != name and n not in done]
+        keep = ["user_id", *done, *waiting]
+        scored = scoring.score(scored.select(*keep, f"{name}.*"), model, keep).select(*keep, F.col("persona_id").alias(name))
+        done.append(name)
+    return scored
+
+
+def persona_transitions(spark: SparkSession, data_dir: str, model_dir: str | None = None, candidate_dir: str | None = None) -> DataFrame:
+    """Users by the persona of the saved model and that of a retrained candidate, all sixteen pairs.
+
+    The candidate's tables are named ``candidate_`` instead of ``model_``, by default in the same folder.
+    """
+    saved = load_model(spark, model_dir_of(data_dir, model_dir))
+    candidate = load_model(spark, model_dir_of(data_dir, candidate_dir), "candidate")
+    users = scored_by_models(read_typed_log(spark, data_dir), {"from_persona_id": saved, "to_persona_id": candidate})
+    names = ["from_persona_id", "to_persona_id"]
+    pairs = spark.createDataFrame([(a, b) for a in range(4) for b in range(4)], "from_persona_id int, to_persona_id int")
+    counts = pairs.join(users.groupBy(*names).agg(F.count("*").alias("users")), names, "left").fillna(0, "users")
+    total = F.sum("users").over(Window.partitionBy("from_persona_id"))
+    return counts.select(*names, "users", F.when(total > 0, 100 * F.col("users") / total).alias("pct_of_from"))
+
+
 def cluster_cohesion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Users and squared distances to each saved centroid, including empty clusters."""
     source = model_dir_of(data_dir, model_dir)
@@ -216,16 +262,15 @@ SELECT user_id, persona_id, persona, (SELECT version FROM model_meta) AS model_v
 
 
 def persona_assignments_merge(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                              table: str | None = None) -> DataFrame:
+                              table: str | None = None, kind: str = "model") -> DataFrame:
     """Score the log and upsert each user's persona into the persistent assignment table.
 
     Users scored in this run get their row inserted or replaced; users absent
     from this log keep their stored rows.  Rerunning on the same inputs
     writes rows equal to the stored ones.  Returns the rows this run writes.
+    ``kind`` is what the names of the model's tables begin with.
     """
-    from playseg.streaming.tables import UpsertTable
-
-    model = load_model(spark, model_dir_of(data_dir, model_dir))
+    model = load_model(spark, model_dir_of(data_dir, model_dir), kind)
     rows = scored_users(spark, data_dir, model).select(
         "user_id", "persona_id", "persona", F.lit(model.version).alias("model_version")
     )
@@ -233,3 +278,10 @@ def persona_assignments_merge(spark: SparkSession, data_dir: str, model_dir: str
     batch = assignments.last_batch() + 1
     assignments.write(rows, batch)
     return spark.read.parquet(f"{assignments.path}/batch={batch:012d}")
+
+
+def compacted_assignments(spark: SparkSession, table: str) -> DataFrame:
+    """Compact an assignment table while other jobs may read it, and return every user's current persona."""
+    assignments = UpsertTable(spark, table, ["user_id"])
+    assignments.compact()
+    return assignments.read(["persona_id", "persona"])

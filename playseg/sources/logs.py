@@ -34,6 +34,9 @@ TYPED_LOG_SCHEMA = T.StructType(
 )
 
 
+_BAD_ROW = "_bad_row"
+
+
 class LogWidthError(ValueError):
     """The input does not have the five fields of the raw log."""
 
@@ -54,8 +57,12 @@ def stream_glob(path: str) -> str:
 def read_raw_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw log with the fixed five-field schema.
 
-    Parquet input must have exactly five columns, taken by position whatever their names; CSV input is read in
-    fail-fast mode so a row of another width stops the job with an error.
+    Parquet input must have exactly five columns, taken by position whatever their names.
+
+    CSV input has no header and may have line breaks within quotes, so one task reads a whole file; deliver
+    a large log as several files.  Quotes are doubled, backslashes mean nothing, white space is kept, and an
+    empty field is null.  Every row is checked: one that hasn't exactly five fields, or whose user id isn't a
+    whole number, stops the job and is named in the error.
     """
     if fmt == "parquet":
         found = spark.read.parquet(path)
@@ -69,15 +76,21 @@ def read_raw_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
             raise TypeError(f"raw log {path} has columns of types {[k for _, k in found.dtypes]}, expected {wanted}")
         return found.toDF(*RAW_LOG_SCHEMA.names)
     if fmt == "csv":
-        return (
-            spark.read.schema(RAW_LOG_SCHEMA)
-            .option("header", "false")
-            .option("quote", '"')
+        found = (
+            spark.read.schema(T.StructType([*RAW_LOG_SCHEMA.fields, T.StructField(_BAD_ROW, T.StringType())]))
+            .option("columnNameOfCorruptRecord", _BAD_ROW)
+            # Unread columns would not count when a row's width is checked.
+            .option("columnPruning", "false")
+            .option("multiLine", "true")
+            # Otherwise the first line break in a title could pass for the one between rows.
+            .option("lineSep", "\n")
             .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .option("nullValue", None)
             .csv(path)
         )
+        text = F.concat(F.lit("the log has a row that isn't a user id and four other fields: "), F.left(_BAD_ROW, F.lit(200)))
+        sound = F.when(F.col(_BAD_ROW).isNull(), True).otherwise(F.raise_error(text).cast("boolean"))
+        fields = [F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_LOG_SCHEMA.names[1:]]
+        return found.where(sound).select("user_id", *fields)
     raise ValueError(f"unsupported raw log format {fmt!r}")
 
 

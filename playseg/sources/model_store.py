@@ -144,18 +144,22 @@ class SegmentationModel:
         return len(self.components)
 
 
-def model_table_path(model_dir: str, name: str) -> str:
-    return f"{model_dir.rstrip('/')}/{name}.parquet"
+def model_table_path(model_dir: str, name: str, kind: str = "model") -> str:
+    return f"{model_dir.rstrip('/')}/{kind}{name.removeprefix('model')}.parquet"
 
 
-def read_model_tables(spark: SparkSession, model_dir: str) -> dict[str, DataFrame]:
-    """The six model tables as DataFrames; a missing table raises ``ModelError``."""
+def read_model_tables(spark: SparkSession, model_dir: str, kind: str = "model") -> dict[str, DataFrame]:
+    """The six model tables as DataFrames; a missing table raises ``ModelError``.
+
+    ``kind`` is what the tables' file names begin with, for folders that hold several models.
+    """
     tables = {}
     for name in MODEL_TABLES:
+        path = model_table_path(model_dir, name, kind)
         try:
-            tables[name] = spark.read.parquet(model_table_path(model_dir, name))
+            tables[name] = spark.read.parquet(path)
         except AnalysisException as err:
-            raise ModelError(f"model table {name} is missing under {model_dir}") from err
+            raise ModelError(f"model table {path} is missing") from err
     return tables
 
 
@@ -166,8 +170,8 @@ def _collect_bounded(df: DataFrame, name: str) -> list[Row]:
     return rows
 
 
-def collect_model_rows(spark: SparkSession, model_dir: str) -> dict[str, list[Row]]:
-    return {name: _collect_bounded(df, name) for name, df in read_model_tables(spark, model_dir).items()}
+def collect_model_rows(spark: SparkSession, model_dir: str, kind: str = "model") -> dict[str, list[Row]]:
+    return {name: _collect_bounded(df, name) for name, df in read_model_tables(spark, model_dir, kind).items()}
 
 
 def check_model_rows(rows: dict[str, list[Row]]) -> dict:
@@ -258,9 +262,9 @@ def model_from_rows(rows: dict[str, list[Row]]) -> SegmentationModel:
     )
 
 
-def load_model(spark: SparkSession, model_dir: str) -> SegmentationModel:
+def load_model(spark: SparkSession, model_dir: str, kind: str = "model") -> SegmentationModel:
     """Read and check the model; refuse (``ModelError``) when a table is missing or it is inconsistent."""
-    return model_from_rows(collect_model_rows(spark, model_dir))
+    return model_from_rows(collect_model_rows(spark, model_dir, kind))
 
 
 def load_vocabulary(spark: SparkSession, model_dir: str) -> list[str]:
@@ -308,6 +312,9 @@ def model_tables_frames(spark: SparkSession, model: SegmentationModel) -> dict[s
 
 
 def save_model(spark: SparkSession, model: SegmentationModel, model_dir: str) -> None:
-    """Write the six model tables under ``model_dir`` (replacing an older model there)."""
+    """Write the six model tables under ``model_dir``, which must not hold a model yet.
+
+    To replace a model that other jobs read, publish it in a ``ModelReleases`` folder.
+    """
     for name, df in model_tables_frames(spark, model).items():
-        df.coalesce(1).write.mode("overwrite").parquet(model_table_path(model_dir, name))
+        df.coalesce(1).write.parquet(model_table_path(model_dir, name))
