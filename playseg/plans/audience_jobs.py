@@ -9,11 +9,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playseg.operators import audiences
-from playseg.plans.scoring_jobs import model_dir_of, scored_users
+from playseg.plans.scoring_jobs import SCORED_CTES, model_dir_of, scored_users
 from playseg.session import scratch_table
 from playseg.sources.logs import read_typed_log
 from playseg.sources.model_store import load_model
 
+STARTER_BUNDLE_PAIRS_SQL = f"""
+WITH {SCORED_CTES},
+light AS (SELECT user_id FROM scored WHERE persona_id = 3),
+owned AS (SELECT DISTINCT user_id, game_name FROM typed_log JOIN light USING (user_id)
+          WHERE behavior = 'purchase' AND game_name IS NOT NULL),
+buyers AS (SELECT game_name, count(*) AS n FROM owned GROUP BY game_name),
+pairs AS (SELECT a.game_name AS title_a, b.game_name AS title_b, count(*) AS n
+          FROM owned a JOIN owned b ON a.user_id = b.user_id AND a.game_name < b.game_name GROUP BY 1, 2)
+SELECT title_a, title_b, p.n AS users_both, a.n AS users_a, b.n AS users_b,
+       p.n * (SELECT count(*) FROM light)::DOUBLE / (a.n * b.n) AS lift
+FROM pairs p JOIN buyers a ON title_a = a.game_name JOIN buyers b ON title_b = b.game_name
+"""
+
+ANCHOR_TITLE_OFFERS_SQL = f"""
+WITH {SCORED_CTES},
+hours_of AS (SELECT user_id, game_name, sum(value) AS h FROM plays JOIN scored USING (user_id)
+             WHERE persona_id = 2 AND game_name IS NOT NULL GROUP BY ALL),
+most AS (SELECT user_id, max(h) AS top FROM hours_of GROUP BY user_id),
+anchors AS (SELECT user_id, min(game_name) AS game_name FROM hours_of JOIN most USING (user_id)
+            WHERE h >= top - 1e-9 * abs(top) GROUP BY user_id)
+SELECT user_id, game_name, h AS anchor_hours,
+       CASE WHEN total_play_hours <> 0 THEN 100 * h / total_play_hours END AS pct_of_hours
+FROM anchors JOIN hours_of USING (user_id, game_name) JOIN stats USING (user_id)
+"""
+
+UNPLAYED_BACKLOG_REMINDERS_SQL = f"""
+WITH {SCORED_CTES}
+SELECT user_id, game_name FROM typed_log JOIN scored USING (user_id)
+WHERE persona_id = 1 AND behavior = 'purchase' AND game_name IS NOT NULL
+EXCEPT SELECT user_id, game_name FROM plays WHERE value > 0
+"""
+
+TITLE_PERSONA_LIFT_SQL = f"""
+WITH {SCORED_CTES},
+players AS (SELECT game_name, persona_id, count(DISTINCT user_id) AS n FROM plays JOIN scored USING (user_id)
+            WHERE game_name IS NOT NULL GROUP BY ALL),
+shares AS (SELECT persona_id, 100.0 * count(*) / (SELECT count(*) FROM scored) AS pct FROM scored GROUP BY persona_id),
+titles AS (SELECT game_name, count(DISTINCT user_id) AS n FROM plays GROUP BY game_name)
+SELECT game_name, persona_id, p.n AS players, t.n AS title_players, 100.0 * p.n / t.n AS pct_of_players,
+       s.pct AS pct_of_users, 100.0 * p.n / t.n / s.pct AS lift
+FROM players p JOIN titles t USING (game_name) JOIN shares s USING (persona_id)
+"""
+
 
 def _scored(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     model = load_model(spark, model_dir_of(data_dir, model_dir))

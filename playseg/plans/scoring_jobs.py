@@ -205,6 +205,17 @@ def scored_by_models(log: DataFrame, models: dict[str, SegmentationModel]) -> Da
     return scored
 
 
+PERSONA_TRANSITIONS_SQL = f"""
+WITH old AS (WITH {SCORED_CTES} SELECT user_id, persona_id FROM scored),
+new AS (WITH {SCORED_CTES.replace("model_", "candidate_")} SELECT user_id, persona_id FROM scored),
+pairs AS (SELECT a.range::INT AS from_persona_id, b.range::INT AS to_persona_id FROM range(4) a, range(4) b),
+moves AS (SELECT o.persona_id AS a, n.persona_id AS b, count(*) AS users FROM old o JOIN new n USING (user_id) GROUP BY ALL)
+SELECT from_persona_id, to_persona_id, coalesce(users, 0) AS users,
+       100.0 * coalesce(users, 0) / nullif(sum(users) OVER (PARTITION BY from_persona_id), 0) AS pct_of_from
+FROM pairs LEFT JOIN moves ON a = from_persona_id AND b = to_persona_id
+"""
+
+
 def persona_transitions(spark: SparkSession, data_dir: str, model_dir: str | None = None, candidate_dir: str | None = None) -> DataFrame:
     """Users by the persona of the saved model and that of a retrained candidate, all sixteen pairs.
 

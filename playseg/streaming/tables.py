@@ -29,6 +29,12 @@ BATCH = "batch"
 _COMPACTIONS = "_compactions"
 
 
+def _above(batch: int) -> str:
+    """A file pattern for all batch numbers above ``batch``, so that a read doesn't list the others' files."""
+    digits = f"{batch:012d}"
+    return "{" + ",".join(f"{digits[:i]}[{int(d) + 1}-9]{'?' * (11 - i)}" for i, d in enumerate(digits) if d != "9") + "}"
+
+
 class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
@@ -42,7 +48,7 @@ class UpsertTable:
     def _stored(self, path: str) -> DataFrame | None:
         """The Parquet table at ``path``, or None where there is none yet."""
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.option("basePath", self.path).parquet(path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -51,15 +57,19 @@ class UpsertTable:
     def _compacted(self) -> tuple[int, str] | None:
         """The last batch that the newest compaction holds, and the compaction's folder."""
         done = self._stored(f"{self.path}/{_COMPACTIONS}/done")
-        newest = done and done.agg(F.max(F.struct("upto", "id"))).first()[0]
-        return newest and (newest["upto"], f"{self.path}/{_COMPACTIONS}/{newest['id']}")
+        if done is None:
+            return None
+        newest = done.agg(F.max(F.struct("upto", "id"))).first()[0]
+        return newest["upto"], f"{self.path}/{_COMPACTIONS}/{newest['id']}"
 
     def _all(self) -> DataFrame | None:
-        rows, compacted = self._stored(self.path), self._compacted()
-        if rows is None or compacted is None:
-            return rows
+        compacted = self._compacted()
+        if compacted is None:
+            return self._stored(self.path)
         upto, folder = compacted
-        return rows.where(F.col(BATCH) > upto).unionByName(self.spark.read.parquet(folder).withColumn(BATCH, F.lit(upto)))
+        rows = self.spark.read.parquet(folder).withColumn(BATCH, F.lit(upto))
+        later = self._stored(f"{self.path}/{BATCH}={_above(upto)}")
+        return rows if later is None else rows.unionByName(later)
 
     def compact(self) -> None:
         """Replace all batches so far by one set of files with each key's current row; reads don't change."""

@@ -63,3 +63,24 @@ def test_wrong_width_parquet_fails(spark, tmp_path):
     spark.createDataFrame([(1, "a", "play")], "user_id long, game_name string, behavior string").write.parquet(path)
     with pytest.raises(LogWidthError):
         read_raw_log(spark, path)
+
+
+def test_titles_survive_the_csv_log(spark, tmp_path):
+    titles = ['a, "b" \\ \\" c', "line\nbreak", "windows\r\nbreak", "lone\rreturn", " spaced\t", "NA", "None", "\\", "e\u0301", "\u00e9", None]
+    quoted = [(t or "").replace('"', '""') for t in titles]
+    text = "".join(f'{i},"{t}",play,1.5,\n' for i, t in enumerate(quoted))
+    (tmp_path / "log.csv").write_bytes(text.encode())
+    found = read_raw_log(spark, str(tmp_path / "log.csv"), fmt="csv").collect()
+    assert [tuple(r) for r in found] == [(i, t, "play", "1.5", None) for i, t in enumerate(titles)]
+
+
+@pytest.mark.parametrize("row", ["1,a,play,1", "1,a,play,1,0,9", "x,a,play,1,0"])
+def test_csv_rows_of_another_form_stop_the_job(spark, tmp_path, row):
+    (tmp_path / "log.csv").write_text(f"1,a,play,1,0\n{row}\n")
+    with pytest.raises(Exception, match=f"user id and four other fields: {row}"):
+        read_raw_log(spark, str(tmp_path / "log.csv"), fmt="csv").select("user_id").collect()
+
+
+def test_a_missing_csv_log_stops_the_job(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_raw_log(spark, str(tmp_path / "none.csv"), fmt="csv")
