@@ -148,6 +148,4 @@ def user_features(log: DataFrame, titles: list[str]) -> DataFrame:
 def title_play_stats(log: DataFrame) -> DataFrame:
     """Exact median hours and play-row count per non-null title."""
     rows = play_rows(log).where(F.col("game_name").isNotNull())
-    counts = rows.groupBy("game_name").agg(F.count(F.lit(1)).alias("player_count"))
-    medians = exact_median(rows, ["game_name"], "value", "median_hours")
-    return medians.join(counts, "game_name").select("game_name", "median_hours", "player_count")
+    return exact_median(rows, ["game_name"], "value", "median_hours", "player_count")

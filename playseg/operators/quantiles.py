@@ -32,10 +32,11 @@ def _value_range(x: Column) -> Column:
     return F.when(x == 0, F.lit(0.0)).otherwise(F.signum(x) * steps)
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "median", size: str | None = None) -> DataFrame:
     """Exact median of ``value`` per ``keys`` (mean of the two middle values for even counts).
 
-    Nulls are ignored; groups whose values are all null have no row.
+    Nulls are ignored; groups whose values are all null have no row.  ``size`` names a column for the
+    number of values, which the median needs anyway.
     """
     rows = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     counts = rows.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")).withColumn("_range", _value_range(F.col("_x")))
@@ -55,7 +56,8 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "media
     def value_at(rank: Column) -> Column:
         return F.max(F.when((F.col("_end") - F.col("_c") < rank) & (rank <= F.col("_end")), F.col("_x")))
 
-    return ranked.groupBy(*keys).agg(((value_at(low_rank) + value_at(high_rank)) / 2).alias(alias))
+    median = ((value_at(low_rank) + value_at(high_rank)) / 2).alias(alias)
+    return ranked.groupBy(*keys).agg(median, *([F.max("_n").alias(size)] if size else []))
 
 
 def approx_median(

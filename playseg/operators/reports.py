@@ -50,12 +50,10 @@ def title_stats(rows: DataFrame, by: list[str], exact: bool = True, accuracy: in
     """Median hours and play-row count per group and non-null title."""
     titled = rows.where(F.col("game_name").isNotNull())
     keys = [*by, "game_name"]
-    counts = titled.groupBy(*keys).agg(F.count(F.lit(1)).alias("player_count"))
     if exact:
-        medians = exact_median(titled, keys, "hours", "median_hours")
-    else:
-        medians = approx_median(titled, keys, "hours", "median_hours", accuracy)
-    return medians.join(counts, keys).select(*keys, "median_hours", "player_count")
+        return exact_median(titled, keys, "hours", "median_hours", "player_count")
+    counts = titled.groupBy(*keys).agg(F.count(F.lit(1)).alias("player_count"))
+    return approx_median(titled, keys, "hours", "median_hours", accuracy).join(counts, keys).select(*keys, "median_hours", "player_count")
 
 
 def rank_titles(stats: DataFrame, by: list[str], k: int, min_players: int) -> DataFrame:

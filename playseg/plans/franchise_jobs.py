@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playseg.operators import franchise as fr
 from playseg.plans.report_jobs import _scored, _with_persona_name
 from playseg.plans.scoring_jobs import SCORED_CTES
-from playseg.session import table_path, write_table
+from playseg.session import scratch_table, table_path, write_table
 from playseg.sources.logs import read_typed_log
 
 DEFAULT_PATTERN = fr.DEFAULT_PATTERN
@@ -200,8 +200,9 @@ def franchise_report(spark: SparkSession, data_dir: str, model_dir: str | None =
     split and top other titles next to the report, and returns the report.
     """
     model, scored, log = _inputs(spark, data_dir, model_dir, "franchise_report")
-    stats = fr.franchise_user_stats(log, scored, pattern)
-    split = fr.segment_play_split(log, scored, persona_id, pattern)
+    # Both are read by several of the reports below.
+    stats = scratch_table(fr.franchise_user_stats(log, scored, pattern), "franchise_user_stats")
+    split = scratch_table(fr.segment_play_split(log, scored, persona_id, pattern), "segment_play_split")
     side = {
         "franchise_penetration": fr.franchise_penetration(stats, scored),
         "specialist_franchise_users": fr.segment_franchise_users(split, persona_id),

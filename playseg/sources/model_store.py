@@ -18,6 +18,7 @@ can never pull an unbounded amount of data to the driver.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -135,6 +136,11 @@ class SegmentationModel:
     centroids: list[list[float]]
     personas: dict[int, tuple[int, str, str]] = field(default_factory=dict)
 
+    @property
+    def fingerprint(self) -> str:
+        """A short name for exactly these parameters, to keep apart what different models produced."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:12]
+
     @property
     def n_features(self) -> int:
         return len(self.features)

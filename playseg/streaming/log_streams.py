@@ -11,12 +11,15 @@
 * ``persona_assignment_stream``: the same, plus scoring the changed users
   with the saved model (loaded and checked once, before the query starts).
 
-All queries run with ``availableNow`` triggers and resume from their
+Outputs and checkpoints carry a fingerprint of the model or vocabulary, so a new
+one starts over and gives every user a new result.  All queries run with ``availableNow`` triggers and resume from their
 checkpoints after a stop.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,12 +97,14 @@ def _run_feature_stream(spark: SparkSession, data_dir: str, name: str, titles: l
     personas = UpsertTable(spark, f"{root}/personas", ["user_id"])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
         user_titles.write(changed, batch_id)
         touched = changed.select("user_id").distinct()
         current = user_titles.read(["play_hours", "play_rows", "play_max", "bought"])
         mine = current.join(touched, "user_id", "left_semi")
         fresh = features_from_user_titles(mine, titles)
         features.write(fresh, batch_id)
+        changed.unpersist()
         if model is not None:
             scored = scoring.score(spark.read.parquet(f"{features.path}/batch={batch_id:012d}"), model, ["user_id"])
             personas.write(scored, batch_id)
@@ -121,7 +126,8 @@ def user_features_stream(spark: SparkSession, data_dir: str, model_dir: str | No
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user features kept current while the log arrives as files; restartable."""
     titles = load_vocabulary(spark, model_dir or data_dir)
-    root = _run_feature_stream(spark, data_dir, "user_features_stream", titles, None, max_files_per_trigger)
+    name = f"user_features_stream-{hashlib.sha256(repr(titles).encode()).hexdigest()[:12]}"
+    root = _run_feature_stream(spark, data_dir, name, titles, None, max_files_per_trigger)
     return UpsertTable(spark, f"{root}/features", ["user_id"]).read()
 
 
@@ -129,7 +135,7 @@ def persona_assignment_stream(spark: SparkSession, data_dir: str, model_dir: str
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each user's persona kept current while the log arrives; users are rescored when their rows change."""
     model = load_model(spark, model_dir or data_dir)
-    root = _run_feature_stream(spark, data_dir, "persona_assignment_stream", model.titles, model,
+    root = _run_feature_stream(spark, data_dir, f"persona_assignment_stream-{model.fingerprint}", model.titles, model,
                                max_files_per_trigger)
     current = UpsertTable(spark, f"{root}/personas", ["user_id"]).read()
     return current.select("user_id", "cluster", "persona_id", "persona", "marketing_action")

@@ -1,7 +1,9 @@
 """Streaming jobs over scoring requests arriving as files.
 
 The model is loaded and checked once, before a query starts; scoring itself
-is a stateless projection with the model's numbers as literals.
+is a stateless projection with the model's numbers as literals.  Outputs and
+checkpoints carry the model's fingerprint, so after a change of model all
+requests are scored anew, next to the old results.
 
 * ``score_request_stream``: each micro-batch's valid rows are scored and
   written as one partition of the results table, rejected rows as one
@@ -60,10 +62,11 @@ def score_request_stream(spark: SparkSession, data_dir: str, model_dir: str | No
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Score requests as they arrive, stateless per request; results and quarantine, restartable."""
     model = load_model(spark, model_dir or data_dir)
-    root = table_path(spark, data_dir, "score_request_stream")
+    root = table_path(spark, data_dir, f"score_request_stream-{model.fingerprint}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, rejected = req.split_requests(batch)
+        judged = req.with_reasons(req.parse_requests(batch)).persist()
+        valid, rejected = req.divided(judged, batch.columns)
         part = f"{BATCH}={batch_id:012d}"
         rejected.select("request_id", "received_at", "payload", "reasons").write.mode("overwrite").parquet(
             f"{root}/quarantine/{part}"
@@ -71,8 +74,9 @@ def score_request_stream(spark: SparkSession, data_dir: str, model_dir: str | No
         score_valid_requests(valid, model, ["request_id", "received_at"]).write.mode("overwrite").parquet(
             f"{root}/results/{part}"
         )
+        judged.unpersist()
 
-    _start(read_request_stream(spark, data_dir, max_files_per_trigger), spark, data_dir, "score_request_stream", handle)
+    _start(read_request_stream(spark, data_dir, max_files_per_trigger), spark, data_dir, f"score_request_stream-{model.fingerprint}", handle)
     return spark.read.parquet(f"{root}/results").select(*RESULT_COLUMNS)
 
 
@@ -95,9 +99,11 @@ def _run_dedup(spark: SparkSession, data_dir: str, model: SegmentationModel, nam
     results, quarantine = _dedup_tables(spark, data_dir, name)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        valid, rejected = req.split_requests(changed)
+        judged = req.with_reasons(req.parse_requests(changed)).persist()
+        valid, rejected = req.divided(judged, changed.columns)
         quarantine.write(rejected.select("request_id", "received_at", "payload", "reasons"), batch_id)
         results.write(score_valid_requests(valid, model, ["request_id", "sent_at", "received_at"]), batch_id)
+        judged.unpersist()
 
     stream = _earliest_deliveries(read_request_stream(spark, data_dir, max_files_per_trigger))
     _start(stream, spark, data_dir, name, handle, mode="update")
@@ -108,7 +114,7 @@ def score_request_stream_dedup(spark: SparkSession, data_dir: str, model_dir: st
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """One scored row per distinct valid request id, with its earliest delivery; restartable."""
     model = load_model(spark, model_dir or data_dir)
-    results, _ = _run_dedup(spark, data_dir, model, "score_request_stream_dedup", max_files_per_trigger)
+    results, _ = _run_dedup(spark, data_dir, model, f"score_request_stream_dedup-{model.fingerprint}", max_files_per_trigger)
     return results.read().select(
         "request_id", "sent_at", "received_at", "assigned_cluster", "assigned_persona", "marketing_action_item"
     )
@@ -126,7 +132,7 @@ def persona_counts_stream(spark: SparkSession, data_dir: str, model_dir: str | N
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct valid request ids per assigned persona; restartable."""
     model = load_model(spark, model_dir or data_dir)
-    out = table_path(spark, data_dir, "persona_counts_stream")
+    out = table_path(spark, data_dir, f"persona_counts_stream-{model.fingerprint}")
     counts = _scored_distinct(spark, data_dir, model, max_files_per_trigger).groupBy(
         F.col("assigned_cluster").alias("persona_id"), F.col("assigned_persona").alias("persona")
     ).agg(F.count(F.lit(1)).alias("requests"))
@@ -134,7 +140,7 @@ def persona_counts_stream(spark: SparkSession, data_dir: str, model_dir: str | N
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    _start(counts, spark, data_dir, "persona_counts_stream", handle, mode="complete")
+    _start(counts, spark, data_dir, f"persona_counts_stream-{model.fingerprint}", handle, mode="complete")
     return spark.read.parquet(out)
 
 
@@ -142,7 +148,7 @@ def request_persona_mix_hourly(spark: SparkSession, data_dir: str, model_dir: st
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct valid requests per one-hour window of send time and persona; late arrivals count in their hour."""
     model = load_model(spark, model_dir or data_dir)
-    out = table_path(spark, data_dir, "request_persona_mix_hourly")
+    out = table_path(spark, data_dir, f"request_persona_mix_hourly-{model.fingerprint}")
     mix = (
         _scored_distinct(spark, data_dir, model, max_files_per_trigger)
         .groupBy(F.window("sent_at", "1 hour").alias("w"), F.col("assigned_cluster").alias("persona_id"))
@@ -153,5 +159,5 @@ def request_persona_mix_hourly(spark: SparkSession, data_dir: str, model_dir: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    _start(mix, spark, data_dir, "request_persona_mix_hourly", handle, mode="complete")
+    _start(mix, spark, data_dir, f"request_persona_mix_hourly-{model.fingerprint}", handle, mode="complete")
     return spark.read.parquet(out)

@@ -9,6 +9,7 @@ import pytest
 from table_checks import assert_same_rows
 
 from playseg.plans import log_jobs, request_jobs, scoring_jobs
+from playseg.sources.model_store import load_model, save_model
 from playseg.streaming import log_streams, request_streams
 
 
@@ -69,6 +70,18 @@ def test_request_streams(spark, split_folder):
     assert sum(r["requests"] for r in hourly) == len(expected)
 
 
+def test_a_new_model_gives_new_personas(spark, split_folder, small, tmp_path):
+    candidate = str(tmp_path / "candidate")
+    save_model(spark, load_model(spark, small, "candidate"), candidate)
+    for stream, batch in (
+        (request_streams.score_request_stream, request_jobs.score_request_batch),
+        (log_streams.persona_assignment_stream, scoring_jobs.score_log),
+    ):
+        old, new = (stream(spark, split_folder, model_dir=m).collect() for m in (None, candidate))
+        assert_same_rows(new, batch(spark, split_folder, model_dir=candidate).collect())
+        assert sorted(map(str, old)) != sorted(map(str, new))
+
+
 def test_assignment_merge_is_idempotent(spark, small, tmp_path):
     table = str(tmp_path / "assignments")
     first = scoring_jobs.persona_assignments_merge(spark, small, table=table).collect()
