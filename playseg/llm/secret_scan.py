@@ -14,6 +14,7 @@ Spans count characters (code points), the end exclusive.  All of it is column ex
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,35 @@ ALLOWED = 3.0
 _SPAN = "struct<start:int,place:int,end:int,kind:string,value:string>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(values: Column) -> Column:
+    """The array in blocks of about the root of its size, so that work in two levels grows slower than its square."""
+
+    def cut(x: Column) -> Column:
+        step = F.greatest(F.ceil(F.sqrt(F.size(x))), F.lit(1)).cast("int")
+        starts = F.when(F.size(x) > 0, F.sequence(F.lit(1), F.greatest(F.size(x), F.lit(1)), step)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.slice(x, at, step))
+
+    return _with(values, cut)
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of the numbers, what ``join`` makes of 0 and all numbers before it."""
+
+    def running(x: Column, start: Column) -> Column:
+        return F.aggregate(x, F.array(start).cast("array<int>"), lambda done, y: F.array_append(done, join(F.element_at(done, -1), y)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda x: F.aggregate(x, F.lit(0), join))
+        return F.flatten(F.zip_with(blocks, F.slice(running(totals, F.lit(0)), 1, F.size(blocks)), lambda x, at: F.slice(running(x, at), 1, F.size(x))))
+
+    return _with(_blocks(values), joined)
+
+
 def _matches(text: Column, kind: str) -> Column:
     """Spans of one kind, left to right.
 
@@ -51,21 +81,20 @@ def _matches(text: Column, kind: str) -> Column:
     parts = F.split(F.regexp_replace(clean, pattern, f"{_OPEN}$1{_VALUE}$2{_CLOSE}"), _OPEN)
 
     def places(parts: Column) -> Column:
-        start = F.struct(F.length(F.element_at(parts, 1)).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
-
-        def step(done: Column, part: Column) -> Column:
-            value = F.substring_index(F.substring_index(part, _CLOSE, 1), _VALUE, -1)
-            end = done["at"] + F.length(F.substring_index(part, _CLOSE, 1)) - 1
-            span = F.struct(
-                done["at"].alias("start"), F.lit(list(KINDS).index(kind)).alias("place"), end.alias("end"),
-                F.lit(kind).alias("kind"), value.alias("value"),
+        # Each part after the first begins with a match and holds the two marks that follow the first one.
+        widths = F.transform(parts, lambda part, i: F.length(part) - F.when(i > 0, 2).otherwise(0))
+
+        def span(part: Column, at: Column) -> Column:
+            match = F.substring_index(part, _CLOSE, 1)
+            return F.struct(
+                at.alias("start"), F.lit(list(KINDS).index(kind)).alias("place"), (at + F.length(match) - 1).alias("end"),
+                F.lit(kind).alias("kind"), F.substring_index(match, _VALUE, -1).alias("value"),
             )
-            found = F.when(F.length(value) >= least, F.array_append(done["found"], span)).otherwise(done["found"])
-            return F.struct((done["at"] + F.length(part) - 2).alias("at"), found.alias("found"))
 
-        return F.aggregate(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), start, step, lambda done: done["found"])
+        found = F.slice(F.zip_with(parts, _before(widths, lambda a, b: a + b), span), 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+        return F.filter(found, lambda s: F.length(s["value"]) >= least)
 
-    return F.element_at(F.transform(F.array(parts), places), 1)
+    return _with(parts, places)
 
 
 def _encoding(value: Column) -> Column:
@@ -154,7 +183,7 @@ def spans(text: Column, cutoff: float) -> Column:
     def with_random(both: Column) -> Column:
         def new(s: Column) -> Column:
             apart = ~F.exists(both["known"], lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-            return apart & (log_p(s["value"]) <= cutoff) & looks_random(s["value"])
+            return (log_p(s["value"]) <= cutoff) & looks_random(s["value"]) & apart
 
         return F.sort_array(F.concat(both["known"], F.filter(both["random"], new)))
 
@@ -170,16 +199,30 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; a null text stays null."""
 
-    def without(x: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    def block(x: Column) -> Callable[[Column], Column]:
+        """The text before each of some secrets and the mark; their stretch of the text is cut out first."""
 
-        def step(state: Column, s: Column) -> Column:
-            between = F.substring(x["text"], state["at"] + 1, s["start"] - state["at"])
-            done = F.when(s["start"] >= state["at"], F.concat(state["done"], between, F.lit(mark))).otherwise(state["done"])
-            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), done.alias("done"))
+        def masked(some: Column) -> Column:
+            first = some[0]["at"]
+            stretch = F.substring(x["text"], first + 1, F.element_at(some, -1)["start"] - first)
 
-        rest = F.aggregate(x["spans"], start, step, lambda s: F.concat(s["done"], F.substring(x["text"], s["at"] + 1, F.length(x["text"]))))
-        return F.when(F.size(x["spans"]) == 0, x["text"]).otherwise(rest)
+            def pieces(stretch: Column) -> Column:
+                # A secret that begins within the one before it has no mark of its own.
+                return F.transform(
+                    F.filter(some, lambda s: s["start"] >= s["at"]),
+                    lambda s: F.concat(F.substring(stretch, s["at"] - first + 1, s["start"] - s["at"]), F.lit(mark)),
+                )
+
+            return F.array_join(_with(stretch, pieces), "")
+
+        return masked
+
+    def without(x: Column) -> Column:
+        ends = F.transform(x["spans"], lambda s: s["end"])
+        secrets = F.zip_with(x["spans"], _before(ends, lambda a, b: F.greatest(a, b)), lambda s, at: F.struct(at.alias("at"), s["start"].alias("start")))
+        rest = F.substring(x["text"], F.array_max(ends) + 1, F.length(x["text"]))
+        masked = F.concat(F.array_join(F.transform(_blocks(secrets), block(x)), ""), rest)
+        return F.when(F.size(x["spans"]) == 0, x["text"]).otherwise(masked)
 
     text = F.col("text")
     found = F.struct(text.alias("text"), spans(text, random_cutoff(docs)).alias("spans"))
