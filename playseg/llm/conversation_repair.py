@@ -57,7 +57,7 @@ def _joined(left: Cell, right: Cell) -> Cell:
         (p, q, a[0] + b[0], a[1] + b[1])
         for p in _STATES for r in _STATES if (a := left[4 * p + r])
         for q in _STATES if (b := right[4 * r + q])
-    )
+    )
 
 
 _joined_short = lru_cache(1 << 14)(_joined)

@@ -62,7 +62,7 @@ def document_log_probability(spark: SparkSession, folder: str) -> DataFrame:
     return word_model.score(docs, model).select(
         "doc_id", _fold(7, 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
-    )
+    )
 
 
 def _classified(scores: DataFrame, held_out: Column, predicted: Column) -> DataFrame:
@@ -118,7 +118,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "doc_id", F.col("bytes").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
-    )
+    )
 
 
 def vector_clusters(spark: SparkSession, folder: str, clusters: int = 40, rounds: int = 5) -> DataFrame:

@@ -85,7 +85,7 @@ def statistics(docs: DataFrame) -> DataFrame:
         count_of(F.col("text"), SYMBOLS).alias("n_symbols"),
         count_of(F.col("text"), "!").alias("n_exclamations"),
         F.inline(F.transform(F.array(lines), of_lines)),
-    )
+    )
 
 
 def badness() -> Column:

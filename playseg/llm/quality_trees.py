@@ -23,7 +23,7 @@ TREES, DEPTH, RATE, BINS, DAMPING = 80, 4, 0.2, 64, 5.0
 FEATURES = (
     "words", "word_bytes", "upper", "digits", "exclamations", "points", "symbols", "other_ascii", "beyond_ascii",
     "lines", "repeated_next", "distinct_words", "distinct_triples",
-)
+)
 
 
 def _classes() -> np.ndarray:

@@ -89,7 +89,7 @@ def _matches(text: Column, kind: str) -> Column:
             return F.struct(
                 at.alias("start"), F.lit(list(KINDS).index(kind)).alias("place"), (at + F.length(match) - 1).alias("end"),
                 F.lit(kind).alias("kind"), F.substring_index(match, _VALUE, -1).alias("value"),
-            )
+            )
 
         found = F.slice(F.zip_with(parts, _before(widths, lambda a, b: a + b), span), 2, F.greatest(F.size(parts) - 1, F.lit(0)))
         return F.filter(found, lambda s: F.length(s["value"]) >= least)

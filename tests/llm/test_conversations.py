@@ -55,7 +55,7 @@ def test_conversations_with_faults(spark):
         (3, 7, "assistant", "Yes?"), (3, None, "user", "Well. "),
         (4, 1, "system", "Be brief."), (4, 2, "assistant", "No.\n"),
         (None, 1, "user", "x" * 100_000 + "."),
-    ]
+    ]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("audit", F.lit("other"))
     ids = spark.createDataFrame([(i,) for i in (1, 1, 2, 3, 4, 5)], "conv_id long")
     found = {r.conv_id: tuple(r)[1:] for r in cr.repaired_digests(turns, ids).collect()}
