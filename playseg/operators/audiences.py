@@ -45,7 +45,7 @@ def title_pairs(log: DataFrame, users: DataFrame) -> DataFrame:
     return pairs.select(
         low["game_name"].alias("title_a"), high["game_name"].alias("title_b"), "users_both",
         low["buyers"].alias("users_a"), high["buyers"].alias("users_b"), lift.alias("lift"),
-    )
+    )
 
 
 def anchor_titles(log: DataFrame, users: DataFrame) -> DataFrame:
@@ -85,4 +85,4 @@ def title_lift(log: DataFrame, scored: DataFrame) -> DataFrame:
     return counts.select(
         "game_name", "persona_id", "players", "title_players", "pct_of_players", "pct_of_users",
         (F.col("pct_of_players") / F.col("pct_of_users")).alias("lift"),
-    )
+    )
