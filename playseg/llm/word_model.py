@@ -1,15 +1,20 @@
-"""Interpolated modified Kneser-Ney model over pairs of words, and log-probabilities of texts.
+"""Interpolated modified Kneser-Ney model over three words, and log-probabilities of texts.
+
+Counting runs in Spark: every task counts the word triples of its documents, and the counts meet in
+shards by their middle word, about ``SHARD_TRIPLES`` triples each.  Triples around a very common word
+are spread over all shards by their last two words.  So one shard holds all triples of a pair and what
+came before it, and the lower orders' counts (how many different words came before) follow there.
+No triple is left out, not even those seen once.
 
-Counting runs in Spark: every task counts the word pairs of its documents, and the counts meet in
-shards of about ``SHARD_PAIRS`` pairs.  Pairs of a very common first word are spread over all shards.
 The model is written as files of sorted hash arrays to the session's shared folder.  All workers of
-an executor map the same pages into memory, so a worker reads only what its documents ask for, and
-no process ever holds the whole model.  Files in a mounted folder are mapped where they are.  From
-other stores Spark first copies them to the disk of every executor, and of the driver too.
+an executor map the same pages into memory and give them back after each slice of texts, so no process
+ever holds the whole model.  Files in a mounted folder are mapped where they are.  From other stores
+Spark first copies them to the disk of every executor, and of the driver too.
 """
 
 from __future__ import annotations
 
+import mmap
 import os
 import uuid
 from collections.abc import Iterator
@@ -25,9 +30,16 @@ from pyspark.sql import functions as F
 from playseg.llm.words import hashed_words, mix, slices
 from playseg.session import scratch_table, shared_folder
 
-SHARD_PAIRS = 1_500_000
+SHARD_TRIPLES = 1_500_000
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-_WORDS, _PAIRS = 0, 1
+#: Kinds of records: values of words, pairs and triples with their counts, and what may follow a pair.
+_WORDS, _PAIRS, _TRIPLES, _CONTEXTS = range(4)
+_STORED = {
+    _WORDS: (np.uint64, np.float64, np.float32, np.float32, np.float32),
+    _PAIRS: (np.uint64, np.float32),
+    _TRIPLES: (np.uint64, np.float32),
+    _CONTEXTS: (np.uint64, np.float32, np.float32),
+}
 
 
 @dataclass(frozen=True)
@@ -40,113 +52,208 @@ class WordModel:
     word_shards: int
     tokens: int
     vocabulary: int
-    discounts: tuple[float, float, float]
+    pair_discounts: tuple[float, float, float]
+    triple_discounts: tuple[float, float, float]
     unseen: float
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word before each token, the token, and where each text begins; every text ends with an end token."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The two words before each token, the token, and where each text begins.
+
+    Every text ends with an end token.  Before its first word stand two start marks.
+    """
     hashes, bounds = hashed_words(texts)
-    second = np.insert(hashes, bounds[1:], _END)
-    first = np.insert(hashes, bounds[:-1], _START)
-    return first, second, bounds + np.arange(len(bounds))
+    third = np.insert(hashes, bounds[1:], _END)
+    second = np.insert(hashes, bounds[:-1], _START)
+    bounds = bounds + np.arange(len(bounds))
+    first = np.concatenate([[_START], second[:-1]])
+    first[bounds[:-1]] = _START
+    return first, second, third, bounds
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(3) + second)
 
 
-def _shard(first: np.ndarray, key: np.ndarray, common: np.ndarray, shards: int) -> np.ndarray:
-    return np.where(np.isin(first, common), key, first) % np.uint64(shards)
+def _shard(second: np.ndarray, pair: np.ndarray, common: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of a pair's count and of the triples that end in it; ``second`` is the pair's first word."""
+    return np.where(np.isin(second, common), pair, second) % np.uint64(shards)
+
+
+def _context_shard(second: np.ndarray, pair: np.ndarray, common: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of what may follow a pair; ``second`` is the pair's last word.
+
+    Around common words a pair's followers lie in many shards, and are added up in shards of their own.
+    """
+    at, n = np.isin(second, common), np.uint64(shards)
+    return np.where(at, pair % n + n, second % n)
 
 
 def _common_words(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Words that would fill a good part of a shard as a first word, and the number of shards."""
+    """Words that would fill a good part of a shard as a middle word, and the number of shards."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                first, _, _ = _tokens(part.column("text"))
-                found, counts = np.unique(first, return_counts=True)
-                often = counts * 2000 >= len(first)
+                _, second, _, _ = _tokens(part.column("text"))
+                found, counts = np.unique(second, return_counts=True)
+                often = counts * 2000 >= len(second)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([*found[often].view(np.int64), None]), pa.array([*counts[often], len(first)])],
+                    [pa.array([*found[often].view(np.int64), None]), pa.array([*counts[often], len(second)])],
                     ["word", "n"],
                 )
 
     counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = scratch_table(counts, "common_words")
     total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
-    shards = max(1, -(-total // SHARD_PAIRS))
-    common = counts.where(F.col("word").isNotNull() & (F.col("n") >= SHARD_PAIRS // 4)).select("word").toArrow()
+    shards = max(1, -(-total // SHARD_TRIPLES))
+    common = counts.where(F.col("word").isNotNull() & (F.col("n") >= SHARD_TRIPLES // 4)).select("word").toArrow()
     return common.column("word").to_numpy().astype(np.int64).view(np.uint64), shards
 
 
-def _count_pairs(docs: DataFrame, common: np.ndarray, shards: int) -> DataFrame:
-    """shard, first, second, counts: the pairs of each batch of documents, dealt to shards."""
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
+
+
+def _count_triples(docs: DataFrame, common: np.ndarray, shards: int) -> DataFrame:
+    """shard, words, first, second, third, counts: the triples of each batch of documents, dealt to shards.
+
+    ``first``, ``second`` and ``third`` are places in ``words``, which take less room than hashes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 32 << 20):
-                pieces = [_tokens(x.column("text"))[:2] for x in slices(part, "text")]
-                first, second = (np.concatenate(x) for x in zip(*pieces))
-                key, at, counts = np.unique(_pair(first, second), return_index=True, return_counts=True)
-                first, second = first[at], second[at]
-                shard = _shard(first, key, common, shards)
-                order = np.lexsort((first, shard))
-                full, sizes = np.unique(shard[order], return_counts=True)
-                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(full.astype(np.int32)),
-                        pa.ListArray.from_arrays(ends, pa.array(first[order].view(np.int64))),
-                        pa.ListArray.from_arrays(ends, pa.array(second[order].view(np.int64))),
-                        pa.ListArray.from_arrays(ends, pa.array(counts[order].astype(np.int32))),
-                    ],
-                    ["shard", "first", "second", "counts"],
-                )
-
-    schema = "shard int, first array<long>, second array<long>, counts array<int>"
+                pieces = [_tokens(x.column("text"))[:3] for x in slices(part, "text")]
+                first, second, third = (np.concatenate(x) for x in zip(*pieces))
+                pair = _pair(second, third)
+                _, at, counts = np.unique(_pair(first, pair), return_index=True, return_counts=True)
+                shard = _shard(second[at], pair[at], common, shards)
+                order = np.lexsort((second[at], shard))
+                at, counts = at[order], counts[order].astype(np.int32)
+                full, begins = np.unique(shard[order], return_index=True)
+                for s, low, high in zip(full.tolist(), begins, [*begins[1:], len(at)]):
+                    mine = at[low:high]
+                    words, places = np.unique(np.concatenate([first[mine], second[mine], third[mine]]), return_inverse=True)
+                    n = high - low
+                    ends = np.array([0, n])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([s], pa.int32()),
+                            _lists(np.array([0, len(words)]), words.view(np.int64)),
+                            *(_lists(ends, places[i * n : (i + 1) * n].astype(np.int32)) for i in range(3)),
+                            _lists(ends, counts[low:high]),
+                        ],
+                        ["shard", "words", "first", "second", "third", "counts"],
+                    )
+
+    schema = "shard int, words array<long>, first array<int>, second array<int>, third array<int>, counts array<int>"
     return docs.select("text").mapInArrow(run, schema)
 
 
-def _flat(table: pa.Table, column: str, kind: type = np.uint64) -> np.ndarray:
-    return pa.concat_arrays([c.flatten() for c in table.column(column).chunks]).to_numpy().view(kind)
+def _joined(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """First, second and third word, and count, of all triples in a shard's rows."""
+    found = []
+    for batch in table.to_batches():
+        for i in range(batch.num_rows):
+            words, *places, counts = (batch.column(c)[i].values.to_numpy() for c in batch.schema.names if c != "shard")
+            found.append((*(words.view(np.uint64)[p] for p in places), counts.astype(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _merge_shard(table: pa.Table) -> pa.Table:
-    """One shard's sums for each first and second word, and in a last row without a word its pairs
-    and how many of them were seen once, twice, three and four times."""
-    shard = table.column("shard")[0].as_py()
-    first, second, counts = _flat(table, "first"), _flat(table, "second"), _flat(table, "counts", np.int32)
-    key = _pair(first, second)
-    order = np.argsort(key)
-    key, first, second = key[order], first[order], second[order]
-    begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    counts = np.add.reduceat(counts[order].astype(np.int64), begins)
-    key, first, second = key[begins], first[begins], second[begins]
-    words, at = np.unique(first, return_inverse=True)
-    as_first = [np.bincount(at, x, len(words)) for x in (counts, counts == 1, counts == 2, counts > 2)]
-    nexts, types = np.unique(second, return_counts=True)
-    none, zero = np.zeros(len(nexts)), np.zeros(len(words))
-    word = np.concatenate([words, nexts]).view(np.int64)
-    sums = [np.concatenate([x, none]).astype(np.int64) for x in as_first] + [np.concatenate([zero, types]).astype(np.int64)]
-    n = len(word)
-    seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-    pairs = _record(_PAIRS, shard, key, counts.astype(np.float32))
+def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Place of each distinct key, in order of the keys, and the sums of its values."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return order[begins], *(np.add.reduceat(v[order], begins) for v in values)
+
+
+def _seen(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which counts are 1, 2 and more."""
+    return tuple(x.astype(np.int64) for x in (counts == 1, counts == 2, counts > 2))
+
+
+def _histogram(counts: np.ndarray) -> dict[str, int]:
+    """How many counts are 1, 2, 3 and 4, under the names of the columns that carry them."""
+    return {name: int((counts == k).sum()) for k, name in enumerate(("n", "once", "twice", "more"), 1)}
+
+
+_SUMS = ("n", "once", "twice", "more", "types", "uses")
+
+
+def _rows(kind: int, shard: np.ndarray, word: np.ndarray | None = None, records: list[bytes] | None = None, **sums: np.ndarray) -> pa.Table:
+    n = len(shard)
     return pa.table(
         {
-            "shard": pa.array(np.full(n + 1, shard, np.int32)),
-            "word": pa.array(np.append(word, 0), mask=np.arange(n + 1) == n),
-            **{
-                name: pa.array(np.append(x, extra), pa.int64())
-                for name, x, extra in zip(("n", "once", "twice", "more", "types"), sums, (*seen, 0))
-            },
-            "pairs": pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array([pairs], pa.binary())]),
+            "kind": pa.array(np.full(n, kind, np.int32)),
+            "shard": pa.array(shard.astype(np.int32)),
+            "word": pa.nulls(n, pa.int64()) if word is None else pa.array(word.view(np.int64)),
+            **{c: pa.array(np.broadcast_to(sums.get(c, 0), n).astype(np.int64)) for c in _SUMS},
+            "record": pa.nulls(n, pa.binary()) if records is None else pa.array(records, pa.binary()),
         }
     )
 
 
+def _merge_shard(table: pa.Table, common: np.ndarray, shards: int) -> pa.Table:
+    """One shard's records of triples, pairs and pairs' followers, and its sums for each word.
+
+    The rows of triples and pairs also say how many of them were counted once, twice, three and four
+    times.  A pair's count is the number of different words before it; at a text's start, where there
+    is none, it is the number of texts.
+    """
+    shard = table.column("shard")[0].as_py()
+    first, second, third, counts = _joined(table)
+    key = _pair(first, _pair(second, third))
+    at, counts = _sums(key, counts)
+    key, first, second, third = key[at], first[at], second[at], third[at]
+    inner = second != _START
+
+    here = np.array([shard])
+    triples = _record(_TRIPLES, shard, key[inner], counts[inner].astype(np.float32))
+    out = [_rows(_TRIPLES, here, records=[triples], **_histogram(counts[inner]))]
+
+    if inner.any():
+        context, c = _pair(first[inner], second[inner]), counts[inner]
+        where, *sums = _sums(context, c, *_seen(c))
+        context, place = context[where], _context_shard(second[inner][where], context[where], common, shards)
+        order = np.argsort(place, kind="stable")
+        full, begins = np.unique(place[order], return_index=True)
+        packed = []
+        for low, high in zip(begins, [*begins[1:], len(order)]):
+            mine = order[low:high]
+            packed.append(b"".join([context[mine].tobytes(), *(x[mine].astype(np.int32).tobytes() for x in sums)]))
+        out.append(_rows(_CONTEXTS, full, records=packed))
+
+    pair = _pair(second, third)
+    where, before = _sums(pair, np.where(inner, 1, counts))
+    pairs = _record(_PAIRS, shard, pair[where], before.astype(np.float32))
+    out.append(_rows(_PAIRS, here, records=[pairs], **_histogram(before)))
+
+    where_used, uses = _sums(second, counts)
+    where_first, *sums = _sums(second[where], before, *_seen(before))
+    nexts, types = np.unique(third[where], return_counts=True)
+    words = second[where_used]
+    out.append(_rows(_WORDS, np.full(len(words), shard), words, uses=uses, **dict(zip(("n", "once", "twice", "more"), sums))))
+    out.append(_rows(_WORDS, np.full(len(nexts), shard), nexts, types=types))
+    return pa.concat_tables(out)
+
+
+def _pack_followers(table: pa.Table, discounts: tuple[float, float, float]) -> pa.Table:
+    """One shard's record of how often each pair was followed, and of the share left for unseen followers."""
+    keys, sums = [], []
+    for packed in table.column("record"):
+        data = np.frombuffer(packed.as_buffer(), np.uint8)
+        n = len(data) // 24
+        keys.append(data[: 8 * n].view(np.uint64))
+        sums.append(data[8 * n :].view(np.int32).reshape(4, n))
+    keys, sums = np.concatenate(keys), np.concatenate(sums, axis=1).astype(np.int64)
+    at, total, *seen = _sums(keys, *sums)
+    left = sum(d * x for d, x in zip(discounts, seen)) / total
+    record = _record(_CONTEXTS, table.column("shard")[0].as_py(), keys[at], total.astype(np.float32), left.astype(np.float32))
+    return pa.table({"record": pa.array([record], pa.binary())})
+
+
 def _record(kind: int, shard: int, keys: np.ndarray, *values: np.ndarray) -> bytes:
     """A sorted array and its values, as a line of a file; with its line feed a multiple of 8 bytes."""
     body = b"".join([keys.tobytes(), *(v.tobytes() for v in values)])
@@ -167,17 +274,19 @@ def train(docs: DataFrame) -> WordModel:
     """Learn from the ``text`` of all rows; null counts as an empty text, which is one end token."""
     spark: SparkSession = docs.sparkSession
     common, shards = _common_words(docs)
-    schema = "shard int, word long, n long, once long, twice long, more long, types long, pairs binary"
-    merged = _count_pairs(docs, common, shards).groupBy("shard").applyInArrow(_merge_shard, schema)
-    merged = scratch_table(merged, "pair_counts")
-
-    seen = merged.where("word is null").agg(*(F.sum(c) for c in ("n", "once", "twice", "more"))).first()
-    one, two, three = _discounts([x or 0 for x in seen])
-    sums = [F.sum(c).alias(c) for c in ("n", "once", "twice", "more", "types")]
-    words = scratch_table(merged.where("word is not null").groupBy("word").agg(*sums), "word_counts")
+    schema = f"kind int, shard int, word long, {', '.join(f'{c} long' for c in _SUMS)}, record binary"
+    merged = _count_triples(docs, common, shards).groupBy("shard").applyInArrow(lambda t: _merge_shard(t, common, shards), schema)
+    merged = scratch_table(merged, "triple_counts")
+
+    seen = merged.where(F.col("kind").isin(_PAIRS, _TRIPLES)).groupBy("kind").agg(*(F.sum(c) for c in ("n", "once", "twice", "more")))
+    seen = {kind: _discounts(counts) for kind, *counts in seen.collect()}
+    of_pairs, of_triples = (seen.get(kind, _discounts([0] * 4)) for kind in (_PAIRS, _TRIPLES))
+    one, two, three = of_pairs
+    words = merged.where(F.col("kind") == _WORDS).groupBy("word").agg(*(F.sum(c).alias(c) for c in _SUMS))
+    words = scratch_table(words, "word_counts")
     start, end = int(_START.astype(np.int64)), int(_END.astype(np.int64))
     of = words.agg(
-        F.sum("types"), F.sum("n"), F.count_if(F.col("types") > 0), *(F.count_if(F.col("types") == k) for k in (1, 2, 3, 4))
+        F.sum("types"), F.sum("uses"), F.count_if(F.col("types") > 0), *(F.count_if(F.col("types") == k) for k in (1, 2, 3, 4))
     ).first()
     types, tokens, vocabulary, *seen = (x or 0 for x in of)
     d = _discounts(seen)
@@ -185,11 +294,12 @@ def train(docs: DataFrame) -> WordModel:
     left = (words.agg(F.sum(cut)).first()[0] or 0.0) / max(types, 1) if types else 1.0
     unseen = left / (vocabulary + 1)
 
-    word_shards = max(1, -(-vocabulary // SHARD_PAIRS))
-    documents = words.where(F.col("word") == start).select("n").first()
+    word_shards = max(1, -(-vocabulary // SHARD_TRIPLES))
+    documents = words.where(F.col("word") == start).select("uses").first()
     values = words.select(
         "word",
-        F.when(F.col("word") == end, F.lit(documents[0] if documents else 0)).otherwise(F.col("n")).cast("double").alias("n"),
+        F.when(F.col("word") == end, F.lit(documents[0] if documents else 0)).otherwise(F.col("uses")).cast("double").alias("uses"),
+        F.col("n").cast("float").alias("n"),
         ((F.col("types") - cut) / max(types, 1) + unseen).cast("float").alias("p"),
         F.try_divide(one * F.col("once") + two * F.col("twice") + three * F.col("more"), F.col("n")).cast("float").alias("backoff"),
         F.expr(f"cast(pmod(word & {(1 << 62) - 1}, {word_shards}) as int)").alias("shard"),
@@ -198,11 +308,22 @@ def train(docs: DataFrame) -> WordModel:
     def pack(table: pa.Table) -> pa.Table:
         keys = table.column("word").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        columns = [table.column(c).to_numpy()[order] for c in ("n", "p", "backoff")]
+        columns = [table.column(c).to_numpy()[order] for c in ("uses", "n", "p", "backoff")]
         return pa.table({"record": pa.array([_record(_WORDS, table.column("shard")[0].as_py(), keys[order], *columns)], pa.binary())})
 
-    records = values.groupBy("shard").applyInArrow(pack, "record binary").union(
-        merged.where(F.col("pairs").isNotNull()).select("pairs")
+    followers = merged.where(F.col("kind") == _CONTEXTS).select("shard", "record")
+
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from _pack_followers(pa.Table.from_batches([batch.slice(i, 1)]), of_triples).to_batches()
+
+    whole, parts = followers.where(F.col("shard") < shards), followers.where(F.col("shard") >= shards)
+    records = (
+        values.groupBy("shard").applyInArrow(pack, "record binary")
+        .union(merged.where(F.col("kind").isin(_PAIRS, _TRIPLES)).select("record"))
+        .union(whole.mapInArrow(pack_rows, "record binary"))
+        .union(parts.groupBy("shard").applyInArrow(lambda t: _pack_followers(t, of_triples), "record binary"))
     )
     path = f"{shared_folder(spark)}/word_model-{uuid.uuid4().hex}"
     records.select(F.col("record").cast("string").alias("value")).write.text(path)
@@ -214,31 +335,34 @@ def train(docs: DataFrame) -> WordModel:
         else:
             spark.sparkContext.addFile(file)
             names.append(os.path.basename(file))
-    return WordModel(tuple(names), common, shards, word_shards, int(tokens), int(vocabulary), (one, two, three), unseen)
+    return WordModel(tuple(names), common, shards, word_shards, int(tokens), int(vocabulary), of_pairs, of_triples, unseen)
 
 
-_open: dict[tuple[str, ...], dict] = {}
+_open: dict[tuple[str, ...], tuple[dict, list[mmap.mmap]]] = {}
 
 
-def _mapped(model: WordModel) -> dict[tuple[int, int], list[np.ndarray]]:
-    """The sorted arrays of all shards, mapped from the model's files."""
+def _mapped(model: WordModel) -> tuple[dict[tuple[int, int], list[np.ndarray]], list[mmap.mmap]]:
+    """The sorted arrays of all shards, mapped from the model's files, and the maps."""
     if model.files not in _open:
         _open.clear()
-        found = {}
+        found, maps = {}, []
         for name in model.files:
             path = name if os.path.isabs(name) else SparkFiles.get(name)
-            data = np.memmap(path, np.uint8, "r") if os.path.getsize(path) else np.zeros(0, np.uint8)
-            at = 0
+            if not os.path.getsize(path):
+                continue
+            with open(path, "rb") as file:
+                maps.append(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+            data, at = np.frombuffer(maps[-1], np.uint8), 0
             while at < len(data):
                 kind, shard, n, size = data[at : at + 32].view(np.int64).tolist()
                 arrays, low = [], at + 32
-                for dtype in (np.uint64, np.float64, np.float32, np.float32) if kind == _WORDS else (np.uint64, np.float32):
+                for dtype in _STORED[kind]:
                     high = low + n * np.dtype(dtype).itemsize
                     arrays.append(data[low:high].view(dtype))
                     low = high
                 found[kind, shard] = arrays
                 at += size
-        _open[model.files] = found
+        _open[model.files] = found, maps
     return _open[model.files]
 
 
@@ -268,25 +392,35 @@ def score(docs: DataFrame, model: WordModel) -> DataFrame:
     mask = np.uint64((1 << 62) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mapped = _mapped(model)
-        discounts = np.array([0.0, *model.discounts])
+        mapped, maps = _mapped(model)
+
+        def share(kind: int, key: np.ndarray, shard: np.ndarray, discounts: tuple[float, ...], total: np.ndarray) -> np.ndarray:
+            (count,) = _look_up(mapped, kind, key, shard, 1)
+            return (count - np.array([0.0, *discounts])[np.minimum(count, 3).astype(int)]) / np.maximum(total, 1)
+
         for batch in batches:
             for part in slices(batch, "text"):
-                first, second, bounds = _tokens(part.column("text"))
-                words, at = np.unique(np.concatenate([first, second]), return_inverse=True)
-                n, p, backoff = _look_up(mapped, _WORDS, words, (words & mask) % np.uint64(model.word_shards), 3)
+                first, second, third, bounds = _tokens(part.column("text"))
+                words, at = np.unique(np.concatenate([second, third]), return_inverse=True)
+                uses, n, p, backoff = _look_up(mapped, _WORDS, words, (words & mask) % np.uint64(model.word_shards), 4)
                 p = np.where(p > 0, p, model.unseen)
-                before, token = at[: len(first)], at[len(first) :]
-                key, place, back = np.unique(_pair(first, second), return_index=True, return_inverse=True)
-                (count,) = _look_up(mapped, _PAIRS, key, _shard(first[place], key, model.common, model.shards), 1)
-                count = (count - discounts[np.minimum(count, 3).astype(int)])[back]
-                total = n[before]
-                known = total > 0
-                chance = np.where(known, count / np.maximum(total, 1) + backoff[before] * p[token], p[token])
-                c = n[token]
+                before, token = at[: len(second)], at[len(second) :]
+                ending = _pair(second, third)
+                shard = _shard(second, ending, model.common, model.shards)
+                seen = share(_PAIRS, ending, shard, model.pair_discounts, n[before])
+                chance = np.where(n[before] > 0, seen + backoff[before] * p[token], p[token])
+
+                context = _pair(first, second)
+                place = _context_shard(second, context, model.common, model.shards)
+                total, left = _look_up(mapped, _CONTEXTS, context, place, 2)
+                seen = share(_TRIPLES, _pair(first, ending), shard, model.triple_discounts, total)
+                chance = np.where(total > 0, seen + left * chance, chance)
+                c = uses[token]
                 base = np.log10((c + 1) / (model.tokens + model.vocabulary + 1))
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in ((c > 0).astype(np.int64), base, np.log10(chance))]
                 columns = [part.column("doc_id"), pa.array(np.diff(bounds)), *map(pa.array, sums)]
+                for pages in maps:
+                    pages.madvise(mmap.MADV_DONTNEED)
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(
