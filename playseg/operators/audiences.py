@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playseg.functions.columns import franchise_match
 from playseg.operators.features import play_rows, purchase_rows
 from playseg.session import scratch_table
 
@@ -86,3 +87,26 @@ def title_lift(log: DataFrame, scored: DataFrame) -> DataFrame:
         "game_name", "persona_id", "players", "title_players", "pct_of_players", "pct_of_users",
         (F.col("pct_of_players") / F.col("pct_of_users")).alias("lift"),
     )
+
+
+def edition_upgrades(log: DataFrame, users: DataFrame, pattern: str) -> DataFrame:
+    """The newest edition of an annual franchise for users who have only older ones.
+
+    An edition is a title of the franchise that ends in a space and a year of four digits.  Of several
+    editions of one year the first in code-point order is taken.  A user who played or bought any edition
+    of the newest year gets no offer, nor does one who never played an edition.
+    """
+    year = F.regexp_extract("game_name", r" ([0-9]{4})\z", 1)
+    editions = log.where(franchise_match(F.col("game_name"), pattern) & F.col("behavior").isin("play", "purchase") & (year != ""))
+    # Least of these is the latest year, and its first title.
+    latest = F.struct((-year.cast("int")).alias("before"), "game_name")
+    editions = editions.select("user_id", "behavior", latest.alias("edition"))
+    newest = editions.agg(F.min("edition").alias("edition")).first()["edition"]
+    before, offered = newest or (0, None)
+    owned = editions.join(users, "user_id", "left_semi").groupBy("user_id").agg(
+        F.min("edition.before").alias("any"), F.min(F.when(F.col("behavior") == "play", F.col("edition"))).alias("last")
+    )
+    return owned.where((F.col("any") > before) & F.col("last").isNotNull()).select(
+        "user_id", F.col("last.game_name").alias("last_edition"), (-F.col("last.before")).alias("last_year"),
+        F.lit(offered).cast("string").alias("offered_edition"),
+    )

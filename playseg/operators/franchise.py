@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from playseg.functions.columns import franchise_match, round_half_even
 from playseg.operators.features import play_rows
-from playseg.operators.quantiles import DEFAULT_ACCURACY, approx_median, exact_median
+from playseg.operators.quantiles import DEFAULT_ACCURACY, approx_median, exact_median, grouped_medians
 from playseg.operators.reports import rank_titles, share_of_total, title_stats
+from playseg.session import scratch_table
 
 DEFAULT_PATTERN = "Pitch Gaffer"
 SPECIALIST_PERSONA = 2
@@ -108,6 +109,25 @@ def franchise_editions(stats: DataFrame, digits: int = 2) -> DataFrame:
     return spread.select("persona_id", *[round_half_even(F.col(n), digits).alias(n) for n in names])
 
 
+def editions_bought_and_played(log: DataFrame, scored: DataFrame, pattern: str, digits: int = 2) -> DataFrame:
+    """Per persona: users with any edition, editions bought and played per user, and bought ones never played."""
+    rows = log.where(franchise_match(F.col("game_name"), pattern) & F.col("behavior").isin("play", "purchase"))
+    bought, played = (F.max(F.col("behavior") == b) for b in ("purchase", "play"))
+    titles = rows.groupBy("user_id", "game_name").agg(bought.alias("bought"), played.alias("played"))
+    counts = titles.groupBy("user_id").agg(
+        F.count_if("bought").alias("editions_bought"), F.count_if("played").alias("editions_played"),
+        F.count_if(F.col("bought") & ~F.col("played")).alias("unplayed"),
+    )
+    # Read for the medians and for the sums.
+    users = scratch_table(counts.join(scored.select("user_id", "persona_id"), "user_id"), "editions_per_user")
+    columns = ["editions_bought", "editions_played"]
+    sums = users.groupBy("persona_id").agg(
+        F.count("*").alias("users"), *(F.avg(c).alias(f"mean_{c}") for c in columns), F.sum("unplayed").alias("unplayed_editions")
+    )
+    spread = [round_half_even(F.col(f"{kind}_{c}"), digits).alias(f"{kind}_{c}") for c in columns for kind in ("median", "mean")]
+    return sums.join(grouped_medians(users, ["persona_id"], columns), "persona_id").select("persona_id", "users", *spread, "unplayed_editions")
+
+
 def segment_play_split(log: DataFrame, scored: DataFrame, persona_id: int, pattern: str) -> DataFrame:
     """Per user of one persona: franchise/other play flags and hours (null titles count as other)."""
     fr = franchise_match(F.col("game_name"), pattern)

@@ -168,5 +168,36 @@ def score(df: DataFrame, model: SegmentationModel, keep: list[str]) -> DataFrame
     return nearest.select(*keep, "cluster", *persona_columns(F.col("cluster"), model))
 
 
+def persona_reasons(df: DataFrame, model: SegmentationModel, keep: list[str]) -> DataFrame:
+    """Persona of each row, the second nearest, how much nearer the first is, and the feature that decided most.
+
+    ``margin`` is the difference of the squared distances.  Each feature pushes it by its own part, and
+    ``reason`` is the feature with the largest; equal pushes go to the first of the model's features.
+    """
+    s = standardized(df, model, keep)
+    vectors, norms = folded_centroids(model)
+    centred = s.select(*keep, F.array(*[F.col(f"_s{j}") - F.lit(c) for j, c in enumerate(model.centers)]).alias("_z"))
+    near = [
+        F.struct(
+            (F.lit(norm) - F.lit(2.0) * _sum([F.col("_z")[j] * F.lit(v) for j, v in enumerate(vector)])).alias("distance"),
+            F.lit(cluster).alias("cluster"),
+            F.array(*map(F.lit, vector)).alias("vector"),
+        )
+        for norm, vector, cluster in zip(norms, vectors, model.clusters)
+    ]
+    ranked = centred.select(*keep, "_z", F.array_sort(F.array(*near)).alias("_near"))
+    two = ranked.select(*keep, "_z", F.get("_near", F.lit(0)).alias("_a"), F.get("_near", F.lit(1)).alias("_b"))
+    apart = F.zip_with("_a.vector", "_b.vector", lambda a, b: a - b)
+    pushes = F.transform(
+        F.zip_with("_z", apart, lambda z, gap: 2 * z * gap), lambda push, j: F.struct(push.alias("push"), (-j).alias("before"))
+    )
+    decided = two.select(*keep, "_a", "_b", F.array_max(pushes).alias("_most"))
+    first, second = (persona_columns(F.col(f"{side}.cluster"), model)[0] for side in ("_a", "_b"))
+    return decided.select(
+        *keep, first, second.alias("second_persona_id"), (F.col("_b.distance") - F.col("_a.distance")).alias("margin"),
+        F.get(F.array(*map(F.lit, model.features)), -F.col("_most.before")).alias("reason"), F.col("_most.push").alias("reason_push"),
+    )
+
+
 def as_array(df: DataFrame, keep: list[str], prefix: str, n: int, alias: str) -> DataFrame:
     return df.select(*keep, F.array(*[F.col(c) for c in _cols(prefix, n)]).alias(alias))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playseg.operators import audiences
+from playseg.operators.franchise import DEFAULT_PATTERN
 from playseg.plans.scoring_jobs import SCORED_CTES, model_dir_of, scored_users
 from playseg.session import scratch_table
 from playseg.sources.logs import read_typed_log
@@ -57,6 +58,19 @@ SELECT game_name, persona_id, p.n AS players, t.n AS title_players, 100.0 * p.n
 FROM players p JOIN titles t USING (game_name) JOIN shares s USING (persona_id)
 """
 
+EDITION_UPGRADE_OFFERS_SQL = f"""
+WITH {SCORED_CTES},
+editions AS (SELECT user_id, game_name, behavior, CAST(right(game_name, 4) AS INTEGER) AS year FROM typed_log
+             WHERE behavior IN ('play', 'purchase') AND regexp_matches(game_name, 'Pitch Gaffer')
+               AND regexp_matches(game_name, ' [0-9]{{4}}\\z')),
+newest AS (SELECT game_name, year FROM editions ORDER BY year DESC, game_name LIMIT 1)
+SELECT user_id, e.game_name AS last_edition, e.year AS last_year, n.game_name AS offered_edition
+FROM editions e JOIN scored USING (user_id), newest n
+WHERE persona_id = 2 AND behavior = 'play'
+  AND user_id NOT IN (SELECT user_id FROM editions WHERE year = (SELECT year FROM newest))
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY e.year DESC, e.game_name) = 1
+"""
+
 
 def _scored(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     model = load_model(spark, model_dir_of(data_dir, model_dir))
@@ -85,3 +99,9 @@ def unplayed_backlog_reminders(spark: SparkSession, data_dir: str, model_dir: st
 def title_persona_lift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Titles whose players belong to a persona more often than all users do."""
     return audiences.title_lift(read_typed_log(spark, data_dir), _scored(spark, data_dir, model_dir))
+
+
+def edition_upgrade_offers(spark: SparkSession, data_dir: str, model_dir: str | None = None, persona_id: int = 2,
+                           pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The newest edition of the franchise for focused players who have only older ones."""
+    return audiences.edition_upgrades(read_typed_log(spark, data_dir), _users(spark, data_dir, model_dir, persona_id), pattern)

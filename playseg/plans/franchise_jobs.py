@@ -68,6 +68,18 @@ SELECT persona_id, persona, round_even(median(editions), 2) AS median_editions_p
 FROM fusers GROUP BY persona_id, persona
 """
 
+FRANCHISE_EDITIONS_BOUGHT_VS_PLAYED_SQL = f"""
+WITH {_FRANCHISE_CTES},
+titles AS (SELECT user_id, game_name, bool_or(behavior = 'purchase') AS bought, bool_or(behavior = 'play') AS played
+           FROM typed_log WHERE behavior IN ('play', 'purchase') AND regexp_matches(game_name, 'Pitch Gaffer') GROUP BY ALL),
+per_user AS (SELECT user_id, count_if(bought) AS b, count_if(played) AS p, count_if(bought AND NOT played) AS u
+             FROM titles GROUP BY user_id)
+SELECT persona_id, persona, count(*) AS users, round_even(median(b), 2) AS median_editions_bought,
+       round_even(avg(b), 2) AS mean_editions_bought, round_even(median(p), 2) AS median_editions_played,
+       round_even(avg(p), 2) AS mean_editions_played, CAST(sum(u) AS BIGINT) AS unplayed_editions
+FROM per_user JOIN scored USING (user_id) GROUP BY persona_id, persona
+"""
+
 FRANCHISE_REPORT_SQL = f"""
 WITH {_FRANCHISE_CTES}
 SELECT persona_id, persona, CAST(count(*) AS BIGINT) AS franchise_users,
@@ -169,6 +181,13 @@ def franchise_editions_by_persona(spark: SparkSession, data_dir: str, model_dir:
     return _with_persona_name(fr.franchise_editions(fr.franchise_user_stats(log, scored, pattern)), model)
 
 
+def franchise_editions_bought_vs_played(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                                        pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Per persona: franchise editions bought against editions played, to tell collectors from players."""
+    model, scored, log = _inputs(spark, data_dir, model_dir, "franchise_editions_bought_vs_played")
+    return _with_persona_name(fr.editions_bought_and_played(log, scored, pattern), model)
+
+
 def specialist_franchise_users(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                                pattern: str = DEFAULT_PATTERN, persona_id: int = SPECIALIST_PERSONA) -> DataFrame:
     """Within one persona: its users, those playing the franchise and those playing anything else."""

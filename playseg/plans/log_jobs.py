@@ -25,7 +25,8 @@ from playseg.functions.columns import (
     is_infinity_text,
 )
 from playseg.operators import features as feat
-from playseg.session import table_path, write_table
+from playseg.operators.titles import title_spellings, with_merged_titles
+from playseg.session import scratch_table, table_path, write_table
 from playseg.sources.logs import read_raw_log, read_typed_log, table_file
 from playseg.sources.model_store import load_vocabulary, model_table_path
 
@@ -169,6 +170,14 @@ def ingest_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(log, table_path(spark, data_dir, "typed_log"))
 
 
+def merge_title_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a title and the name it goes under; also writes the typed log with the merged names."""
+    log = read_typed_log(spark, data_dir)
+    spellings = scratch_table(title_spellings(log), "title_spellings")
+    write_table(with_merged_titles(log, spellings), table_path(spark, data_dir, "merged_title_log"))
+    return spellings
+
+
 def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of each kind of dirty row in the raw log; written next to the typed log.
 

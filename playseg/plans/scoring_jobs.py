@@ -103,6 +103,20 @@ SCORE_LOG_SQL = f"WITH {SCORED_CTES} SELECT user_id, cluster, persona_id, person
 
 MARKETING_AUDIENCE_EXPORT_SQL = f"WITH {SCORED_CTES} SELECT user_id, persona_id, persona, marketing_action FROM scored"
 
+PERSONA_REASONS_SQL = f"""
+WITH {SCORED_CTES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY d, cluster) AS n FROM distances),
+two AS (SELECT user_id, a.cluster AS a, b.cluster AS b, b.d - a.d AS margin
+        FROM ranked a JOIN ranked b USING (user_id) WHERE a.n = 1 AND b.n = 2),
+gaps AS (SELECT x.cluster AS a, y.cluster AS b, position, sum(w * (x.c - y.c)) AS gap
+         FROM centres x JOIN centres y USING (component) JOIN weights USING (component) GROUP BY ALL),
+pushes AS (SELECT two.*, position, 2 * z * gap AS push
+           FROM two JOIN gaps USING (a, b) JOIN std USING (user_id, position))
+SELECT user_id, p.persona_id, q.persona_id AS second_persona_id, margin, feature AS reason, push AS reason_push
+FROM pushes JOIN model_scaler USING (position) JOIN model_persona_map p ON a = p.cluster JOIN model_persona_map q ON b = q.cluster
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY push DESC, position) = 1
+"""
+
 CLUSTER_COHESION_SQL = f"""
 WITH {SCORED_CTES},
 per AS (SELECT cluster, count(*) AS users, sum(distance) AS total FROM nearest GROUP BY cluster)
@@ -176,6 +190,12 @@ def score_log(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     return scored_users(spark, data_dir, model)
 
 
+def persona_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each user's persona, the runner-up, how clear the choice was and which behaviour decided it."""
+    model = load_model(spark, model_dir_of(data_dir, model_dir))
+    return scoring.persona_reasons(model_features(spark, data_dir, model), model, ["user_id"])
+
+
 def score_csv_log(spark: SparkSession, csv_path: str, model_dir: str) -> DataFrame:
     """Cluster and persona of every playing user of a headerless CSV log, with the saved model."""
     model = load_model(spark, model_dir)

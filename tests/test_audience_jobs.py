@@ -8,13 +8,16 @@ from table_checks import assert_matches_sql, data_dir, duck_rows
 
 from playseg.operators import audiences
 from playseg.plans import audience_jobs as jobs
-from playseg.plans import scoring_jobs
+from playseg.plans import franchise_jobs, scoring_jobs
 
 CASES = [
     (jobs.starter_bundle_pairs, jobs.STARTER_BUNDLE_PAIRS_SQL),
     (jobs.anchor_title_offers, jobs.ANCHOR_TITLE_OFFERS_SQL),
     (jobs.unplayed_backlog_reminders, jobs.UNPLAYED_BACKLOG_REMINDERS_SQL),
     (jobs.title_persona_lift, jobs.TITLE_PERSONA_LIFT_SQL),
+    (jobs.edition_upgrade_offers, jobs.EDITION_UPGRADE_OFFERS_SQL),
+    (scoring_jobs.persona_reasons, scoring_jobs.PERSONA_REASONS_SQL),
+    (franchise_jobs.franchise_editions_bought_vs_played, franchise_jobs.FRANCHISE_EDITIONS_BOUGHT_VS_PLAYED_SQL),
 ]
 LOG = "user_id long, game_name string, behavior string, value double"
 
@@ -64,3 +67,12 @@ def test_equal_models_move_nobody(spark, small):
         scoring_jobs.read_typed_log(spark, small), {name: scoring_jobs.load_model(spark, small) for name in ("a", "b")}
     )
     assert rows.where("a <> b").isEmpty() and not rows.isEmpty()
+
+
+def test_upgrades_go_to_players_of_older_editions(spark):
+    played = [(1, "G 2012"), (1, "G 2013"), (1, "A G 2013"), (2, "G 2015"), (3, "G 2012"), (5, "G 20155"), (5, "G 2014\n"), (6, "G 2014")]
+    rows = [(u, t, "play", 0.0) for u, t in played] + [(3, "G 2015", "purchase", 1.0), (4, "G 2012", "purchase", 1.0), (9, "B G 2015", "purchase", 1.0)]
+    users = spark.createDataFrame([(u,) for u in range(1, 6)], "user_id long")
+    log = spark.createDataFrame([*rows, (1, None, "play", 1.0), (1, "G 2099", "view", 1.0)], LOG)
+    assert [tuple(r) for r in audiences.edition_upgrades(log, users, "G").collect()] == [(1, "A G 2013", 2013, "B G 2015")]
+    assert audiences.edition_upgrades(log, users, "absent").count() == 0
