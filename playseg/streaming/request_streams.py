@@ -9,6 +9,7 @@ requests are scored anew, next to the old results.
   written as one partition of the results table, rejected rows as one
   partition of the quarantine table.  A replayed batch rewrites its own
   partitions, so the outputs hold every request exactly once.
+* ``request_stream_model_switch``: the same with two models, the second from a set time on.
 * ``score_request_stream_dedup``: a streaming aggregation keeps, per
   request id, its earliest arrival; every changed id is (re)scored and
   upserted, so redeliveries and late copies never add rows.
@@ -21,6 +22,9 @@ requests are scored anew, next to the old results.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,7 @@ from playseg.sources.logs import stream_glob, table_file
 from playseg.sources.model_store import SegmentationModel, load_model
 from playseg.streaming.tables import BATCH, UpsertTable
 
+SWITCH_AT = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 REQUEST_SCHEMA = "request_id bigint, sent_at timestamp, received_at timestamp, payload string"
 
 
@@ -58,6 +63,16 @@ def _start(df: DataFrame, spark: SparkSession, data_dir: str, name: str, handler
     _await(query)
 
 
+def _write_batch(batch: DataFrame, batch_id: int, root: str, scored: Callable[[DataFrame], DataFrame]) -> None:
+    """One partition of rejected requests and one of results; a replayed batch rewrites its own."""
+    judged = req.with_reasons(req.parse_requests(batch)).persist()
+    valid, rejected = req.divided(judged, batch.columns)
+    part = f"{BATCH}={batch_id:012d}"
+    rejected.select("request_id", "received_at", "payload", "reasons").write.mode("overwrite").parquet(f"{root}/quarantine/{part}")
+    scored(valid).write.mode("overwrite").parquet(f"{root}/results/{part}")
+    judged.unpersist()
+
+
 def score_request_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Score requests as they arrive, stateless per request; results and quarantine, restartable."""
@@ -65,21 +80,37 @@ def score_request_stream(spark: SparkSession, data_dir: str, model_dir: str | No
     root = table_path(spark, data_dir, f"score_request_stream-{model.fingerprint}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = req.with_reasons(req.parse_requests(batch)).persist()
-        valid, rejected = req.divided(judged, batch.columns)
-        part = f"{BATCH}={batch_id:012d}"
-        rejected.select("request_id", "received_at", "payload", "reasons").write.mode("overwrite").parquet(
-            f"{root}/quarantine/{part}"
-        )
-        score_valid_requests(valid, model, ["request_id", "received_at"]).write.mode("overwrite").parquet(
-            f"{root}/results/{part}"
-        )
-        judged.unpersist()
+        _write_batch(batch, batch_id, root, lambda valid: score_valid_requests(valid, model, ["request_id", "received_at"]))
 
     _start(read_request_stream(spark, data_dir, max_files_per_trigger), spark, data_dir, f"score_request_stream-{model.fingerprint}", handle)
     return spark.read.parquet(f"{root}/results").select(*RESULT_COLUMNS)
 
 
+def request_stream_model_switch(spark: SparkSession, data_dir: str, model_dir: str | None = None, candidate_dir: str | None = None,
+                                switch_at: dt.datetime = SWITCH_AT, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score the request stream with the saved model, and what is received from ``switch_at`` on with the candidate.
+
+    The time of receipt alone decides, so neither batches nor restarts change a result.  The candidate's
+    tables are named ``candidate_`` instead of ``model_``, by default in the same folder.  ``switch_at``
+    has a time zone.  Both models are checked before the stream starts.
+    """
+    saved, candidate = load_model(spark, model_dir or data_dir), load_model(spark, candidate_dir or data_dir, "candidate")
+    name = f"request_stream_model_switch-{saved.fingerprint}-{candidate.fingerprint}-{int(switch_at.timestamp())}"
+    root = table_path(spark, data_dir, name)
+    late = F.coalesce(F.col("received_at") >= F.lit(switch_at), F.lit(False))
+
+    def scored(valid: DataFrame) -> DataFrame:
+        before, after = (
+            score_valid_requests(valid.where(part), model, ["request_id", "received_at"]).withColumn("model", F.lit(label))
+            for part, model, label in ((~late, saved, "saved"), (late, candidate, "candidate"))
+        )
+        return before.unionByName(after)
+
+    stream = read_request_stream(spark, data_dir, max_files_per_trigger)
+    _start(stream, spark, data_dir, name, lambda batch, batch_id: _write_batch(batch, batch_id, root, scored))
+    return spark.read.parquet(f"{root}/results").select(*RESULT_COLUMNS[:2], "model", *RESULT_COLUMNS[2:])
+
+
 def _earliest_deliveries(stream: DataFrame) -> DataFrame:
     """Per request id: its earliest arrival (deliveries share sent_at and payload)."""
     return stream.groupBy("request_id").agg(

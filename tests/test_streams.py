@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 from table_checks import assert_same_rows
 
 from playseg.plans import log_jobs, request_jobs, scoring_jobs
@@ -82,6 +83,19 @@ def test_a_new_model_gives_new_personas(spark, split_folder, small, tmp_path):
         assert sorted(map(str, old)) != sorted(map(str, new))
 
 
+def test_the_model_switches_by_time_of_receipt(spark, split_folder, small, tmp_path):
+    candidate = str(tmp_path / "candidate")
+    save_model(spark, load_model(spark, small, "candidate"), candidate)
+    at = request_streams.SWITCH_AT
+    old, new = (request_jobs.score_request_batch(spark, split_folder, model_dir=m) for m in (None, candidate))
+    wanted = old.where(F.col("received_at") < F.lit(at)).withColumn("model", F.lit("saved")).unionByName(
+        new.where(F.col("received_at") >= F.lit(at)).withColumn("model", F.lit("candidate")))
+    assert wanted.select("model").distinct().count() == 2
+    for _ in range(2):  # the second run resumes after the last batch
+        found = request_streams.request_stream_model_switch(spark, split_folder, candidate_dir=small, max_files_per_trigger=1)
+        assert_same_rows(found.collect(), wanted.select(*found.columns).collect())
+
+
 def test_assignment_merge_is_idempotent(spark, small, tmp_path):
     table = str(tmp_path / "assignments")
     first = scoring_jobs.persona_assignments_merge(spark, small, table=table).collect()
