@@ -2,12 +2,12 @@
 
 * ``log_ingest_stream``: typed rows appended to the log table (file sink:
   exactly-once through the checkpoint).
-* ``user_features_stream``: per-user features kept current.  A streaming
-  aggregation keeps, per (user, title), the play hours, play rows, largest
-  play and whether it was bought; each micro-batch upserts the changed
-  (user, title) rows and recomputes the features of just the users they
-  belong to.  Arrival order, late rows and repeats do not matter because
-  every aggregate is order-free.
+* ``user_features_stream``: per-user features kept current.  Each micro-batch
+  writes, per (user, title), its own play hours, play rows, largest play and
+  whether it was bought, and recomputes the features of just the users they
+  belong to from all batches so far.  So nothing is held in the stream's
+  state.  Arrival order, late rows and repeats do not matter because every
+  aggregate is order-free.
 * ``persona_assignment_stream``: the same, plus scoring the changed users
   with the saved model (loaded and checked once, before the query starts).
 
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from playseg.functions.columns import PLAY, PURCHASE, slot_column, slot_of
 from playseg.operators import scoring
-from playseg.session import stream_checkpoint, table_path
+from playseg.session import keep_compiled, stream_checkpoint, table_path
 from playseg.sources.logs import read_raw_log_stream, table_file, typed_log
 from playseg.sources.model_store import SegmentationModel, load_model, load_vocabulary
-from playseg.streaming.tables import UpsertTable
+from playseg.streaming.tables import BATCH, UpsertTable
 
 
 def _await(query) -> None:
@@ -63,15 +63,26 @@ def _user_title_aggregates(log: DataFrame) -> DataFrame:
     )
 
 
+def _added_up(parts: DataFrame) -> DataFrame:
+    """One row per user and title from those of several batches."""
+    return parts.groupBy("user_id", "game_name").agg(
+        F.sum("play_hours").alias("play_hours"), F.sum("play_rows").alias("play_rows"),
+        F.max("play_max").alias("play_max"), F.bool_or("bought").alias("bought"),
+    )
+
+
 def features_from_user_titles(user_titles: DataFrame, titles: list[str]) -> DataFrame:
     """The 26 features per user from its per-title aggregates (same values as the batch features)."""
+    keep_compiled(user_titles.sparkSession)
     slot = slot_of(F.col("game_name"), titles)
-    staged = user_titles.select("*", slot.alias("_slot"))
-    per_user = staged.groupBy("user_id").agg(
+    counted = F.col("bought") & F.col("game_name").isNotNull()
+    staged = user_titles.select("user_id", "play_hours", "play_rows", "play_max", counted.alias("_bought"), slot.alias("_slot"))
+    # Rows are narrower than a user's sums, and a user has at most one for each title.
+    per_user = staged.repartition("user_id").groupBy("user_id").agg(
         F.sum("play_hours").alias("total_play_hours"),
         F.max("play_max").alias("max_play_hours"),
         F.sum("play_rows").alias("unique_games_played"),
-        F.count_if(F.col("bought") & F.col("game_name").isNotNull()).alias("games_purchased"),
+        F.count_if("_bought").alias("games_purchased"),
         *[F.sum(F.when(F.col("_slot") == i, F.col("play_hours"))).alias(slot_column(i)) for i in range(len(titles))],
     )
     played = per_user.where(F.col("unique_games_played") > 0)
@@ -91,29 +102,28 @@ def features_from_user_titles(user_titles: DataFrame, titles: list[str]) -> Data
 
 def _run_feature_stream(spark: SparkSession, data_dir: str, name: str, titles: list[str],
                         model: SegmentationModel | None, max_files_per_trigger: int | None) -> str:
+    # A name of its own: tables under the plain name hold totals, not one batch's part of them.
+    name = f"{name}-by_batch"
     root = table_path(spark, data_dir, name)
-    user_titles = UpsertTable(spark, f"{root}/user_titles", ["user_id", "game_name"])
+    user_titles = f"{root}/user_titles"
     features = UpsertTable(spark, f"{root}/features", ["user_id"])
     personas = UpsertTable(spark, f"{root}/personas", ["user_id"])
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        user_titles.write(changed, batch_id)
-        touched = changed.select("user_id").distinct()
-        current = user_titles.read(["play_hours", "play_rows", "play_max", "bought"])
-        mine = current.join(touched, "user_id", "left_semi")
-        fresh = features_from_user_titles(mine, titles)
-        features.write(fresh, batch_id)
-        changed.unpersist()
+    def upsert(log: DataFrame, batch_id: int) -> None:
+        written = f"{user_titles}/{BATCH}={batch_id:012d}"
+        _user_title_aggregates(log).write.mode("overwrite").parquet(written)
+        mine = spark.read.parquet(written)
+        if batch_id > 0:
+            parts = spark.read.parquet(user_titles).where(F.col(BATCH) <= batch_id)
+            mine = _added_up(parts.join(mine.select("user_id").distinct(), "user_id", "left_semi"))
+        features.write(features_from_user_titles(mine, titles), batch_id)
         if model is not None:
             scored = scoring.score(spark.read.parquet(f"{features.path}/batch={batch_id:012d}"), model, ["user_id"])
             personas.write(scored, batch_id)
 
     stream = typed_log(read_raw_log_stream(spark, table_file(data_dir, "play_log"), max_files_per_trigger))
     query = (
-        _user_title_aggregates(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        stream.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", stream_checkpoint(spark, data_dir, name))
         .trigger(availableNow=True)
         .start()

@@ -95,6 +95,9 @@ class UpsertTable:
             return None
         rows = rows if upto is None else rows.where(F.col(BATCH) <= upto)
         values = columns or [c for c in rows.columns if c != BATCH and c not in self.keys]
+        if len({file.rsplit("/", 1)[0] for file in rows.inputFiles()}) == 1:
+            # One batch or compaction holds each key once.
+            return rows.select(*self.keys, *values)
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_row")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows
 
 from playseg.plans import log_jobs, request_jobs, scoring_jobs
+from playseg.session import dataset_root
 from playseg.sources.model_store import load_model, save_model
 from playseg.streaming import log_streams, request_streams
 
@@ -47,6 +49,13 @@ def test_feature_stream_equals_batch(spark, split_folder):
     assert_same_rows(streamed.select(*batch.columns).collect(), batch.collect(), rel=1e-9, abs_tol=1e-9)
 
 
+def test_feature_stream_holds_no_state(spark, small):
+    log_streams.user_features_stream(spark, small)
+    root = dataset_root(spark, small)
+    checkpoints = glob.glob(f"{root}/_streams/user_features_stream-*")
+    assert checkpoints and not any(os.path.exists(f"{c}/state") for c in checkpoints)
+
+
 def test_persona_stream_equals_score_log(spark, split_folder):
     streamed = log_streams.persona_assignment_stream(spark, split_folder, max_files_per_trigger=2)
     assert_same_rows(streamed.collect(), scoring_jobs.score_log(spark, split_folder).collect())

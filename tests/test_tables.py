@@ -1,9 +1,11 @@
 """Written tables outlive reruns, and the raw log's columns count by position."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playseg.plans import log_jobs, training_jobs
 from playseg.sources.logs import read_raw_log
+from playseg.streaming.tables import UpsertTable
 
 
 def test_results_stay_readable_after_other_queries_and_reruns(spark, small):
@@ -22,3 +24,12 @@ def test_log_columns_count_by_position(spark, small, tmp_path):
     log.selectExpr("cast(user_id as string)", "game_name", "behavior", "value", "extra").write.parquet(str(tmp_path / "text"))
     with pytest.raises(TypeError):
         read_raw_log(spark, str(tmp_path / "text"))
+
+
+def test_a_single_batch_is_read_without_an_exchange(spark, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path / "table"), ["id"])
+    table.write(spark.range(5).withColumn("x", F.col("id") * 2), 0)
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    table.write(spark.range(1).withColumn("x", F.lit(7)), 1)
+    assert sorted(table.read().collect()) == [(0, 7), (1, 2), (2, 4), (3, 6), (4, 8)]
