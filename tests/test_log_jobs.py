@@ -27,3 +27,8 @@ CASES = [
 def test_matches_oracle(spark, folder, job, sql):
     path = data_dir(folder)
     assert_matches_sql(job(spark, path), path, sql)
+
+
+def test_features_exchange_the_log_once(spark, small, capsys):
+    jobs.model_vocabulary_features(spark, small).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
