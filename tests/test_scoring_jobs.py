@@ -43,3 +43,13 @@ def test_inconsistent_model_is_reported(spark, small):
     broken = dict(rows)
     broken["model_scaler"] = rows["model_scaler"][1:]
     assert check_model_rows(broken)["problems"][:1] == ["scaler"]
+
+
+def test_scoring_keeps_generated_methods_small_enough_to_compile(spark, small):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    other = spark.newSession()
+    jobs.score_log(other, small)
+    assert other.conf.get(limit) == "8000"
+    other.conf.set(limit, "20000")
+    jobs.score_log(other, small)
+    assert other.conf.get(limit) == "20000"
