@@ -49,10 +49,10 @@ def test_feature_stream_equals_batch(spark, split_folder):
     assert_same_rows(streamed.select(*batch.columns).collect(), batch.collect(), rel=1e-9, abs_tol=1e-9)
 
 
-def test_feature_stream_holds_no_state(spark, small):
-    log_streams.user_features_stream(spark, small)
-    root = dataset_root(spark, small)
-    checkpoints = glob.glob(f"{root}/_streams/user_features_stream-*")
+@pytest.mark.parametrize("name", ["user_features_stream", "persona_assignment_stream"])
+def test_log_streams_hold_no_state(spark, small, name):
+    getattr(log_streams, name)(spark, small)
+    checkpoints = glob.glob(f"{dataset_root(spark, small)}/_streams/{name}-*")
     assert checkpoints and not any(os.path.exists(f"{c}/state") for c in checkpoints)
 
 
