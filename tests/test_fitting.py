@@ -71,6 +71,25 @@ def test_lambdas_match_dense_scan(spark):
     assert got[2] < -5  # a column with 0.5% non-zero values goes far below -5
 
 
+def test_exponents_take_one_pass_over_the_users(spark):
+    df = spark.range(2000).selectExpr("exp(id % 97 / 20.0) as a", "if(id % 50 = 0, id / 7.0, 0.0) as b")
+    spark.sparkContext.setJobGroup("exponents", "exponent search")
+    try:
+        fitting.fit_yeo_johnson(df, ["a", "b"])
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("exponents")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 6  # far fewer than search rounds, each of which would need a pass
+
+
+def test_variance_from_ranges_equals_that_of_the_values(spark):
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.lognormal(2.0, 2.0, 500), -rng.lognormal(0.0, 1.0, 300), np.zeros(200)])
+    (column,) = fitting._by_ranges(spark.createDataFrame([(float(v),) for v in x], "x double"), ["x"])
+    for lam in (-30.0, -1.0, 0.0, 0.3, 1.0, 2.0, 5.0):
+        assert column.variance(lam) == pytest.approx(np.var(_yj(x, lam)), rel=1e-9)
+
+
 def test_pca_matches_eigh(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(3000, 5)) @ rng.normal(size=(5, 5))
@@ -117,6 +136,22 @@ def test_kmeans_recovers_planted_groups(spark):
     assert agree > 0.99
 
 
+def test_clustering_pass_equals_plain_sums(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(3000, 2))
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "user_id long, _p0 double, _p1 double")
+    centers = {start: rng.normal(size=(4, 2)) for start in (0, 2)}
+    centers[0][3] = centers[0][1]  # of equal centers the first gets the points
+    found = fitting._lloyd_pass(df, 2, {start: c.tolist() for start, c in centers.items()})
+    for start, own in centers.items():
+        apart = ((x[:, None, :] - own) ** 2).sum(axis=2)
+        label = apart.argmin(axis=1)
+        for c in range(4):
+            n, cost, sums = found[start, c]
+            assert n == (label == c).sum() and cost == pytest.approx(apart[label == c, c].sum())
+            assert np.allclose(sums, x[label == c].sum(axis=0))
+
+
 def test_kmeans_ignores_partitioning(spark):
     rng = np.random.default_rng(5)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(500, 2)))]
