@@ -178,13 +178,12 @@ def merge_title_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings
 
 
-def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count of each kind of dirty row in the raw log; written next to the typed log.
+def log_quality(raw: DataFrame) -> DataFrame:
+    """Count of each kind of dirty row in the raw log.
 
-    Seven issues, always all present.  One aggregation per grain - raw row,
-    distinct row, user - and the single-row results are stacked with a union.
+    Seven issues, always all present.  One aggregation counts raw rows, another
+    distinct rows and users, and the single-row results are stacked with a union.
     """
-    raw = read_raw_log(spark, table_file(data_dir, "play_log"))
     value = F.col("value")
     parses = F.coalesce(is_decimal_text(value) | is_infinity_text(value), F.lit(False))
     row_issues = {
@@ -200,24 +199,40 @@ def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(*[F.struct(F.lit(n).alias("issue"), F.col(n).alias("rows")) for n in row_issues])
         ).alias("i")
     ).select("i.issue", "i.rows")
-    repeated = (
-        raw.groupBy("user_id", "game_name", "behavior", "value", "extra")
+    # All but the user as one text, which takes less room than four; lengths keep different rows different.
+    fields = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in raw.columns[1:]]
+    buys, plays = (F.coalesce(F.col("behavior") == kind, F.lit(False)) for kind in (PURCHASE, PLAY))
+    rows = raw.select("user_id", F.concat(*fields).alias("fields"), F.when(buys, 1).when(plays, 2).otherwise(0).alias("kind"))
+    # One exchange by user serves both distinct rows and users; rows without a user would all meet in one task there.
+    users = (
+        rows.where(F.col("user_id").isNotNull())
+        .repartition("user_id")
+        .groupBy("user_id", "fields", "kind")
         .count()
-        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("rows"))
-        .select(F.lit("repeated_row").alias("issue"), "rows")
-    )
-    purchase_only = (
-        raw.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(
-            F.bool_or(F.col("behavior") == PURCHASE).alias("buys"),
-            F.bool_or(F.col("behavior") == PLAY).alias("plays"),
+            F.sum(F.col("count") - 1).alias("again"),
+            F.bool_or(F.col("kind") == 1).alias("buys"),
+            F.bool_or(F.col("kind") == 2).alias("plays"),
+        )
+        .agg(
+            F.sum("again").alias("repeated_row"),
+            F.count_if(F.col("buys") & ~F.col("plays")).alias("purchase_only_user"),
         )
-        .agg(F.count_if(F.coalesce(F.col("buys"), F.lit(False)) & ~F.coalesce(F.col("plays"), F.lit(False))).alias("rows"))
-        .select(F.lit("purchase_only_user").alias("issue"), "rows")
     )
-    report = per_row.unionByName(repeated).unionByName(purchase_only)
-    report = report.select("issue", F.col("rows").cast("long").alias("rows"))
+    nameless = rows.where(F.col("user_id").isNull()).groupBy("fields").count().agg(F.sum(F.col("count") - 1).alias("repeated_row"))
+    per_user = (
+        users.unionByName(nameless, allowMissingColumns=True)
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("repeated_row", "purchase_only_user")])
+        .unpivot([], ["repeated_row", "purchase_only_user"], "issue", "rows")
+    )
+    report = per_row.unionByName(per_user)
+    return report.select("issue", F.col("rows").cast("long").alias("rows"))
+
+
+def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each kind of dirty row in the raw log; written next to the typed log."""
+    report = log_quality(read_raw_log(spark, table_file(data_dir, "play_log")))
     return write_table(report.coalesce(1), table_path(spark, data_dir, "log_quality_summary"))
 
 

@@ -6,6 +6,7 @@ import pytest
 from table_checks import assert_matches_sql, data_dir
 
 from playseg.plans import log_jobs as jobs
+from playseg.sources.logs import RAW_LOG_SCHEMA
 
 CASES = [
     (jobs.ingest_raw_log, jobs.INGEST_RAW_LOG_SQL),
@@ -32,3 +33,16 @@ def test_matches_oracle(spark, folder, job, sql):
 def test_features_exchange_the_log_once(spark, small, capsys):
     jobs.model_vocabulary_features(spark, small).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_log_quality_exchanges_users_rows_once(spark, capsys):
+    rows = [  # made up for the test: fields that only their lengths or nulls tell apart
+        (1, "a1:b", "purchase", "1", None), (1, "a", "purchase", "1", None), (1, "a", "purchase", "1", "-"), (1, "a", "purchase", "1", None),
+        (2, "", "play", None, "0"), (2, None, "play", "", "0"), (2, None, "purchase", "", "0"),
+        (None, "a", "play", "1", None), (None, "a", "play", "1", None), (None, "a", "play", "1", ""),
+    ]
+    report = jobs.log_quality(spark.createDataFrame(rows, RAW_LOG_SCHEMA))
+    report.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(user_id") == 1
+    found = dict(report.collect())
+    assert len(found) == 7 and found["repeated_row"] == 2 and found["purchase_only_user"] == 1 and found["null_user"] == 3
