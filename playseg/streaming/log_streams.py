@@ -3,11 +3,11 @@
 * ``log_ingest_stream``: typed rows appended to the log table (file sink:
   exactly-once through the checkpoint).
 * ``user_features_stream``: per-user features kept current.  Each micro-batch
-  writes, per (user, title), its own play hours, play rows, largest play and
-  whether it was bought, and recomputes the features of just the users they
-  belong to from all batches so far.  So nothing is held in the stream's
-  state.  Arrival order, late rows and repeats do not matter because every
-  aggregate is order-free.
+  writes what the features need of its rows beside those of the batches before,
+  and recomputes the features of just the users they belong to from all rows so
+  far, with one exchange by user.  So nothing is held in the stream's state.
+  Arrival order, late rows and repeats do not matter because every aggregate is
+  order-free.
 * ``persona_assignment_stream``: the same, plus scoring the changed users
   with the saved model (loaded and checked once, before the query starts).
 
@@ -23,9 +23,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playseg.functions.columns import PLAY, PURCHASE, slot_column, slot_of
 from playseg.operators import scoring
-from playseg.session import keep_compiled, stream_checkpoint, table_path
+from playseg.operators.features import feature_rows, features_from_rows
+from playseg.session import stream_checkpoint, table_path
 from playseg.sources.logs import read_raw_log_stream, table_file, typed_log
 from playseg.sources.model_store import SegmentationModel, load_model, load_vocabulary
 from playseg.streaming.tables import BATCH, UpsertTable
@@ -51,72 +51,23 @@ def log_ingest_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
     return spark.read.parquet(out)
 
 
-def _user_title_aggregates(log: DataFrame) -> DataFrame:
-    is_play = F.col("behavior") == F.lit(PLAY)
-    is_buy = F.col("behavior") == F.lit(PURCHASE)
-    rows = log.where(is_play | is_buy)
-    return rows.groupBy("user_id", "game_name").agg(
-        F.sum(F.when(is_play, F.col("value")).otherwise(F.lit(0.0))).alias("play_hours"),
-        F.count_if(is_play).alias("play_rows"),
-        F.max(F.when(is_play, F.col("value"))).alias("play_max"),
-        F.bool_or(is_buy).alias("bought"),
-    )
-
-
-def _added_up(parts: DataFrame) -> DataFrame:
-    """One row per user and title from those of several batches."""
-    return parts.groupBy("user_id", "game_name").agg(
-        F.sum("play_hours").alias("play_hours"), F.sum("play_rows").alias("play_rows"),
-        F.max("play_max").alias("play_max"), F.bool_or("bought").alias("bought"),
-    )
-
-
-def features_from_user_titles(user_titles: DataFrame, titles: list[str]) -> DataFrame:
-    """The 26 features per user from its per-title aggregates (same values as the batch features)."""
-    keep_compiled(user_titles.sparkSession)
-    slot = slot_of(F.col("game_name"), titles)
-    counted = F.col("bought") & F.col("game_name").isNotNull()
-    staged = user_titles.select("user_id", "play_hours", "play_rows", "play_max", counted.alias("_bought"), slot.alias("_slot"))
-    # Rows are narrower than a user's sums, and a user has at most one for each title.
-    per_user = staged.repartition("user_id").groupBy("user_id").agg(
-        F.sum("play_hours").alias("total_play_hours"),
-        F.max("play_max").alias("max_play_hours"),
-        F.sum("play_rows").alias("unique_games_played"),
-        F.count_if("_bought").alias("games_purchased"),
-        *[F.sum(F.when(F.col("_slot") == i, F.col("play_hours"))).alias(slot_column(i)) for i in range(len(titles))],
-    )
-    played = per_user.where(F.col("unique_games_played") > 0)
-    return played.select(
-        "user_id",
-        "total_play_hours",
-        (F.col("total_play_hours") / F.col("unique_games_played")).alias("average_play_hours"),
-        "max_play_hours",
-        F.col("unique_games_played").cast("long").alias("unique_games_played"),
-        F.col("games_purchased").cast("long").alias("games_purchased"),
-        (F.col("unique_games_played") / F.greatest(F.col("games_purchased"), F.lit(1))).alias(
-            "play_to_purchase_ratio"
-        ),
-        *[F.coalesce(F.col(slot_column(i)), F.lit(0.0)).alias(slot_column(i)) for i in range(len(titles))],
-    )
-
-
 def _run_feature_stream(spark: SparkSession, data_dir: str, name: str, titles: list[str],
                         model: SegmentationModel | None, max_files_per_trigger: int | None) -> str:
-    # A name of its own: tables under the plain name hold totals, not one batch's part of them.
-    name = f"{name}-by_batch"
+    # A name of its own: tables under other names hold sums by title, not rows.
+    name = f"{name}-rows"
     root = table_path(spark, data_dir, name)
-    user_titles = f"{root}/user_titles"
+    history = f"{root}/rows"
     features = UpsertTable(spark, f"{root}/features", ["user_id"])
     personas = UpsertTable(spark, f"{root}/personas", ["user_id"])
 
     def upsert(log: DataFrame, batch_id: int) -> None:
-        written = f"{user_titles}/{BATCH}={batch_id:012d}"
-        _user_title_aggregates(log).write.mode("overwrite").parquet(written)
+        written = f"{history}/{BATCH}={batch_id:012d}"
+        feature_rows(log, titles).write.mode("overwrite").parquet(written)
         mine = spark.read.parquet(written)
         if batch_id > 0:
-            parts = spark.read.parquet(user_titles).where(F.col(BATCH) <= batch_id)
-            mine = _added_up(parts.join(mine.select("user_id").distinct(), "user_id", "left_semi"))
-        features.write(features_from_user_titles(mine, titles), batch_id)
+            rows = spark.read.parquet(history).where(F.col(BATCH) <= batch_id)
+            mine = rows.join(mine.select("user_id").distinct(), "user_id", "left_semi")
+        features.write(features_from_rows(mine, len(titles)), batch_id)
         if model is not None:
             scored = scoring.score(spark.read.parquet(f"{features.path}/batch={batch_id:012d}"), model, ["user_id"])
             personas.write(scored, batch_id)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows
 
+from playseg.operators.features import feature_rows, features_from_rows
 from playseg.plans import log_jobs, request_jobs, scoring_jobs
 from playseg.session import dataset_root
+from playseg.sources.logs import read_typed_log
 from playseg.sources.model_store import load_model, save_model
 from playseg.streaming import log_streams, request_streams
 
@@ -56,6 +58,17 @@ def test_log_streams_hold_no_state(spark, small, name):
     assert checkpoints and not any(os.path.exists(f"{c}/state") for c in checkpoints)
 
 
+def test_log_streams_store_rows_without_an_exchange(spark, small, capsys):
+    log = read_typed_log(spark, small)
+    rows = feature_rows(log, ["Vortex Arena"])
+    rows.explain()
+    features_from_rows(rows, 1).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    log_streams.user_features_stream(spark, small)
+    (stored,) = glob.glob(f"{dataset_root(spark, small)}/user_features_stream-*/rows")
+    assert spark.read.parquet(stored).count() == log.where("behavior IN ('play', 'purchase')").count()
+
+
 def test_persona_stream_equals_score_log(spark, split_folder):
     streamed = log_streams.persona_assignment_stream(spark, split_folder, max_files_per_trigger=2)
     assert_same_rows(streamed.collect(), scoring_jobs.score_log(spark, split_folder).collect())
