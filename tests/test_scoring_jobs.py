@@ -53,3 +53,10 @@ def test_scoring_keeps_generated_methods_small_enough_to_compile(spark, small):
     other.conf.set(limit, "20000")
     jobs.score_log(other, small)
     assert other.conf.get(limit) == "20000"
+
+
+def test_scored_users_can_be_read_twice_without_adding_up_the_log_again(spark, small, capsys):
+    scored = jobs.score_log(spark, small)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Exchange" not in plan and "Aggregate" not in plan
